@@ -8,13 +8,17 @@ meant for the small tables the tests build or read.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 OPEN_END = dt.datetime(2199, 12, 31, 23, 59, 59, 999999)
 
 
 def isnull(v) -> bool:
-    return v is None or (isinstance(v, float) and math.isnan(v))
+    if v is None:
+        return True
+    try:
+        return bool(v != v)
+    except (TypeError, ValueError):
+        return False
 
 
 def norm(v):
