@@ -87,16 +87,19 @@ def _masked(cols: list[str], p: Column, t: Column) -> list[Column]:
 
 @dataclass
 class SnapshotStats:
+    too_long: int
     rows: int
     has_null_id: bool
     bases: dict[str, int]
     patterns: list[int]
 
 
-def snapshot_stats(source: DataFrame, spec: TableSpec) -> SnapshotStats:
-    """One aggregate over the snapshot: size, NULL ids, key bases, NULL patterns."""
+def snapshot_stats(source: DataFrame, spec: TableSpec, too_long: Column | None = None) -> SnapshotStats:
+    """One aggregate over the snapshot: size, NULL ids, key bases, NULL
+    patterns and (given a predicate) the rows whose text breaks a limit."""
     src = source.withColumn(MK, match_key(source, spec))
     aggs = [
+        F.sum((too_long if too_long is not None else F.lit(False)).cast("int")).alias("too_long"),
         F.count(F.lit(1)).alias("rows"),
         F.max(F.col(MK).isNull().cast("int")).alias("null_id"),
         F.collect_set(F.when(F.col(MK).isNotNull(), _pattern(list(spec.tracked)))).alias("patterns"),
@@ -104,6 +107,7 @@ def snapshot_stats(source: DataFrame, spec: TableSpec) -> SnapshotStats:
     aggs += [key_base(F.col(k.base_column)).alias(f"base_{k.name}") for k in spec.keys]
     r = src.agg(*aggs).collect()[0]
     return SnapshotStats(
+        too_long=int(r["too_long"] or 0),
         rows=int(r["rows"]),
         has_null_id=bool(r["null_id"] or 0),
         bases={k.name: int(r[f"base_{k.name}"]) for k in spec.keys},
@@ -111,7 +115,13 @@ def snapshot_stats(source: DataFrame, spec: TableSpec) -> SnapshotStats:
     )
 
 
-def changed_match_counts(target: DataFrame, source: DataFrame, spec: TableSpec, stats: SnapshotStats) -> DataFrame:
+def changed_match_counts(
+    target: DataFrame,
+    source: DataFrame,
+    spec: TableSpec,
+    stats: SnapshotStats,
+    target_patterns: list[int] | None = None,
+) -> DataFrame:
     """Per distinct target vector (id + tracked values): how many snapshot rows
     are changed matches, plus the values of that row when there is one.
 
@@ -136,9 +146,8 @@ def changed_match_counts(target: DataFrame, source: DataFrame, spec: TableSpec,
         *[F.max(c).alias(f"_mx{i}") for i, c in enumerate(tracked)],
     )
 
-    target_patterns = sorted(
-        int(r[0]) for r in tv.select(_pattern(tracked).alias("p")).distinct().collect()
-    )
+    if target_patterns is None:
+        target_patterns = sorted(int(r[0]) for r in tv.select(_pattern(tracked).alias("p")).distinct().collect())
     src_patterns = stats.patterns or [0]
     tgt_patterns = target_patterns or [0]
 
@@ -232,6 +241,7 @@ def merge_snapshot(
     close: bool = True,
     stats: SnapshotStats | None = None,
     buckets: int | None = None,
+    target_patterns: list[int] | None = None,
 ) -> MergeResult:
     """Legacy type-1 merge of one snapshot, optionally followed by closing.
 
@@ -240,7 +250,7 @@ def merge_snapshot(
     target, so merge and close succeed or fail together.
     """
     stats = stats or snapshot_stats(source, spec)
-    counts = changed_match_counts(target, source, spec, stats).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = changed_match_counts(target, source, spec, stats, target_patterns).persist(StorageLevel.MEMORY_AND_DISK)
     n_amb = counts.where(F.col("_n_changed") >= 2).count()
     if n_amb:
         counts.unpersist()

@@ -86,60 +86,138 @@ def replay(
     key_cols: list[str] | None = None,
     rank_cols: list[str] | None = None,
     check_limits: bool = True,
+    track_progress: bool = False,
 ) -> DataFrame:
     """Apply every snapshot of ``feed_table`` in date order, from empty.
 
     A snapshot whose text breaks a limit is rejected and changes nothing; a
     legacy merge that would update a row from two changed matches changes
     nothing either.  ``stop_after`` stops after that many snapshots (a
-    planned stop); calling again with the same ``run_dir`` resumes.
+    planned stop); calling again with the same ``run_dir`` resumes when
+    ``track_progress`` is on.
     """
-    prog = Progress(spark, run_dir, spec.name)
+    prog = Progress(spark, run_dir, spec.name) if track_progress else None
     state = empty_table(spark, spec)
-    done = prog.read()
+    done = prog.read() if prog else None
     state_path = ""
     if done is not None and done[1]:
         state_path = done[1]
         state = spark.read.parquet(state_path)
     applied = 0
+    # NULL patterns the table may hold; None means unknown (ask the table)
+    patterns = [] if done is None else None
     for d in snapshot_dates(feed_table):
         if done is not None and d <= done[0]:
             continue
         if stop_after is not None and applied >= stop_after:
             break
         snap = feed_snapshot(feed_table, d)
-        if feed is not None and check_limits:
-            bad = rejected(staging(snap, feed), feed)
-            if bad:
-                log.warning("%s %s: snapshot rejected, %d rows over their text limit", spec.name, d, bad)
-                prog.write(d, state_path)
-                applied += 1
-                continue
         src = load_source(snap, feed, spec)
+        limit_check = too_long_any(feed) if (feed is not None and check_limits) else None
+        if limit_check is not None:
+            # the limits name staging columns; the work table binds them by position
+            limit_check = too_long_any(_renamed_limits(feed, spec))
+        if policy.reject_bad_keys:
+            bad = src.where(limit_check).count() if limit_check is not None else 0
+        else:
+            stats = snapshot_stats(src, spec, limit_check)
+            bad = stats.too_long
+        if bad:
+            log.warning("%s %s: snapshot rejected, %d rows over their text limit", spec.name, d, bad)
+            _mark(prog, d, state_path)
+            applied += 1
+            continue
         if policy.reject_bad_keys:
             nxt, _ = sync_safe(state, src, spec, d, key_cols or list(spec.match_on), rank_cols or list(spec.match_on), policy)
             cached = []
         else:
-            stats = snapshot_stats(src, spec)
-            res = merge_snapshot(state, src, spec, d, stats=stats, buckets=_buckets(stats.rows))
+            res = merge_snapshot(
+                state, src, spec, d, stats=stats, buckets=_buckets(stats.rows), target_patterns=patterns
+            )
             if res.aborted:
                 log.warning("%s %s: merge aborted, %d rows with several changed matches", spec.name, d, res.n_ambiguous)
-                prog.write(d, state_path)
+                _mark(prog, d, state_path)
                 applied += 1
                 continue
             nxt, cached = res.table, res.cached
+            # a row's tracked values come from the old table or the snapshot
+            patterns = sorted(set(patterns or []) | set(stats.patterns)) if patterns is not None else None
         path = f"{run_dir}/{spec.name}/snap={d.isoformat()}"
         nxt.write.mode("overwrite").parquet(path)
         state, state_path = spark.read.parquet(path), path
         for c in cached:
             c.unpersist()
-        prog.write(d, path)
+        _mark(prog, d, path)
         if on_state is not None:
             on_state(d, state)
         applied += 1
     return state
 
 
+def _mark(prog: Progress | None, d: _dt.date, path: str) -> None:
+    if prog is not None:
+        prog.write(d, path)
+
+
+def _renamed_limits(feed: FeedSpec, spec: TableSpec) -> FeedSpec:
+    pos = {c: i for i, c in enumerate(feed.names)}
+    limits = tuple((spec.data_names[pos[c]], n) for c, n in feed.text_limits)
+    return FeedSpec(feed.name, feed.header, feed.columns, limits, feed.rounded)
+
+
 def _buckets(rows: int) -> int:
     """Rank buckets for a snapshot: about two million distinct keys each."""
     return max(1, -(-rows // 2_000_000))
+
+
+def replay_fact_safe(
+    spark: SparkSession,
+    sales_table: DataFrame,
+    location_states: dict,
+    run_dir: str,
+    on_state: Callable[[_dt.date, DataFrame], None] | None = None,
+) -> DataFrame:
+    """Corrected fact replay: each snapshot looks up location keys in the
+    corrected location dimension as it stood after the same snapshot date.
+
+    ``location_states`` maps a snapshot date to that dimension's table.
+    """
+    from starload.operators.fact import upsert_fact_safe
+    from starload.plans.retail import DWH_SALES_TXN_MASTER as FACT
+    from starload.plans.retail import SALES
+
+    state = empty_table(spark, FACT)
+    loc_dates = sorted(location_states)
+    for d in snapshot_dates(sales_table):
+        src = load_source(feed_snapshot(sales_table, d), SALES, FACT)
+        bad = src.where(too_long_any(_renamed_limits(SALES, FACT))).count()
+        if bad:
+            log.warning("%s %s: snapshot rejected, %d rows over their text limit", FACT.name, d, bad)
+            continue
+        earlier = [x for x in loc_dates if x <= d]
+        locations = location_states[earlier[-1]] if earlier else empty_table(spark, _location_spec())
+        nxt, _ = upsert_fact_safe(state, src, locations)
+        path = f"{run_dir}/{FACT.name}-safe/snap={d.isoformat()}"
+        nxt.write.mode("overwrite").parquet(path)
+        state = spark.read.parquet(path)
+        if on_state is not None:
+            on_state(d, state)
+    return state
+
+
+def _location_spec():
+    from starload.plans.retail import DWH_LOCATION_LU
+
+    return DWH_LOCATION_LU
+
+
+def replay_states(spark: SparkSession, replay_fn, *args, **kwargs) -> dict:
+    """Run a replay and return {snapshot date: table after it}; a date whose
+    snapshot was rejected or aborted maps to the unchanged table."""
+    states: dict = {}
+
+    def keep(d, df):
+        states[d] = df
+
+    final = replay_fn(spark, *args, on_state=keep, **kwargs)
+    return states, final
