@@ -125,6 +125,8 @@ def replay(
         if bad:
             log.warning("%s %s: snapshot rejected, %d rows over their text limit", spec.name, d, bad)
             _mark(prog, d, state_path)
+            if on_state is not None:
+                on_state(d, state)
             applied += 1
             continue
         if policy.reject_bad_keys:
@@ -137,6 +139,8 @@ def replay(
             if res.aborted:
                 log.warning("%s %s: merge aborted, %d rows with several changed matches", spec.name, d, res.n_ambiguous)
                 _mark(prog, d, state_path)
+                if on_state is not None:
+                    on_state(d, state)
                 applied += 1
                 continue
             nxt, cached = res.table, res.cached
