@@ -40,7 +40,7 @@ def extract_and_stage(feed_df: DataFrame, feed: FeedSpec, landing_root: str, sta
     if bad:
         log.error("%s: %d landed rows break the staging schema; staging keeps its previous content", feed.name, bad)
         return False
-    return staging.replace(landed.drop("_bad"))
+    return staging.replace(landed.drop("_bad"), checked=True)
 
 
 def ingest_feed(spark: SparkSession, feed_table: DataFrame, feed: FeedSpec, run_dir: str) -> DataFrame:

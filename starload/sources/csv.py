@@ -166,13 +166,15 @@ def read_csv_typed(spark: SparkSession, path: str, feed: FeedSpec) -> DataFrame:
 
 # -- landed lines ---------------------------------------------------------------
 
-# One CSV field: quoted (quotes doubled inside) or unquoted up to the next comma.
-_FIELD = '(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its comma: quoted (quotes doubled inside) or unquoted
+# up to the next comma.  The line is matched with a comma put in front, so
+# every field, the first one and empty ones included, consumes its comma.
+_FIELD = ',("(?:[^"]|"")*"|[^,]*)'
 
 
 def split_csv_line(line: Column) -> tuple[Column, Column]:
     """(fields, well-formed) for one CSV line; quoted fields keep quotes."""
-    fields = F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     rejoined = F.array_join(fields, ",")
     quoted_ok = F.forall(fields, lambda f: ~f.startswith('"') | f.rlike('^"(?:[^"]|"")*"$'))
     return fields, (rejoined == line) & quoted_ok

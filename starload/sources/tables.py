@@ -49,12 +49,13 @@ class StagingTable:
     def read(self) -> DataFrame:
         return read_or_empty(self.spark, self.current, self.ddl)
 
-    def replace(self, df: DataFrame) -> bool:
+    def replace(self, df: DataFrame, checked: bool = False) -> bool:
         """Truncate and reload from ``df`` (bound by position).  Returns
-        False, leaving the old content, when a text breaks its limit."""
+        False, leaving the old content, when a text breaks its limit
+        (``checked`` says the caller has already verified the limits)."""
         df = conform(df, self.names)
         df = df.select(*[F.col(n).cast(t) for n, t in zip(self.names, self._types())])
-        if self.limits:
+        if self.limits and not checked:
             over = None
             for c, n in self.limits.items():
                 cond = F.coalesce(F.char_length(F.col(c)) > n, F.lit(False))
