@@ -78,6 +78,12 @@ def rank_keys(
     n = F.lit(1).cast("bigint") if (dense or weight is None) else F.col(weight).cast("bigint")
     keys = keys.withColumn(_N, n)
     nb = buckets or _default_buckets(keys)
+    order = [F.col(c).asc_nulls_last() for c in order_cols]
+    if nb == 1:
+        # the caller bounded the key count: one ordered window is cheapest
+        w1 = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        before = F.coalesce(F.sum(_N).over(w1), F.lit(0))
+        return keys.withColumn(out, (F.lit(1) + before).cast("bigint")).drop(_N)
     bounds: list = []
     if nb > 1:
         qs = [i / nb for i in range(1, nb)]
@@ -88,7 +94,6 @@ def rank_keys(
             raw = [int(v) for v in raw]
         bounds = sorted(set(raw))
     keyed = keys.withColumn(_B, _bucket_expr(F.col(first), bounds))
-    order = [F.col(c).asc_nulls_last() for c in order_cols]
     w = Window.partitionBy(_B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     keyed = keyed.withColumn("_rk_before", F.coalesce(F.sum(_N).over(w), F.lit(0)))
     totals = keyed.groupBy(_B).agg(F.sum(_N).alias("_rk_tot"))

@@ -29,7 +29,6 @@ many-to-one joins only.  No step pairs rows within a group.
 
 from __future__ import annotations
 
-import datetime as _dt
 from dataclasses import dataclass
 from functools import reduce
 

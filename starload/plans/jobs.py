@@ -16,11 +16,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.columns import as_of_literal, yes_no
+from starload.functions.columns import yes_no
 from starload.operators.keys import assign_keys, global_rank, key_base
 from starload.operators.merge import (
     changed_match_counts,
-    empty_table,
     match_key,
     merge_snapshot,
     snapshot_stats,
@@ -37,7 +36,7 @@ from starload.plans.replay import (
 )
 from starload.session import new_run_dir
 from starload.sources.tables import read_table
-from starload.spec import FeedSpec, Policy, TableSpec
+from starload.spec import FeedSpec, Policy
 
 log = logging.getLogger("starload")
 
@@ -260,6 +259,14 @@ def ambiguous_matches(spark, source_dir):
     )
 
 
+SURROGATE_KEY_SQL = """
+WITH f AS (SELECT * FROM v_location_tr WHERE SNAP_DT = (SELECT min(SNAP_DT) FROM v_location_tr))
+SELECT LOC_ID,
+       (SELECT coalesce(max(LOC_ID), 0) FROM f WHERE LOC_ID >= 0) + RANK() OVER (ORDER BY LOC_ID ASC NULLS LAST) AS LOC_KEY
+FROM f
+"""
+
+
 def surrogate_key(spark, source_dir):
     """Legacy keys for a first load: largest non-negative id + rank of id."""
     feed, spec = retail.LOADS["location"]
@@ -270,6 +277,22 @@ def surrogate_key(spark, source_dir):
     return assign_keys(src, spec.keys, {"LOC_KEY": int(base)}).select("LOC_ID", "LOC_KEY")
 
 
+SURROGATE_KEY_FROM_TARGET_SQL = """
+WITH d AS (SELECT DISTINCT SNAP_DT FROM v_location_tr),
+f AS (SELECT * FROM v_location_tr WHERE SNAP_DT = (SELECT min(SNAP_DT) FROM d)
+      AND NOT EXISTS (SELECT 1 FROM v_location_tr x WHERE x.SNAP_DT = (SELECT min(SNAP_DT) FROM d)
+                      AND (length(x.LOC_NAME) > 40 OR length(x.LOC_DESC) > 40))),
+s AS (SELECT * FROM v_location_tr
+      WHERE SNAP_DT = (SELECT min(SNAP_DT) FROM d WHERE SNAP_DT > (SELECT min(SNAP_DT) FROM d))),
+t AS (SELECT LOC_ID,
+             (SELECT coalesce(max(LOC_ID), 0) FROM f WHERE LOC_ID >= 0) + RANK() OVER (ORDER BY LOC_ID ASC NULLS LAST) AS LOC_KEY
+      FROM f),
+n AS (SELECT DISTINCT LOC_ID FROM s
+      WHERE LOC_ID IS NOT NULL AND LOC_ID NOT IN (SELECT LOC_ID FROM t WHERE LOC_ID IS NOT NULL))
+SELECT LOC_ID, (SELECT coalesce(max(LOC_KEY), 0) FROM t) + DENSE_RANK() OVER (ORDER BY LOC_ID) AS LOC_KEY FROM n
+"""
+
+
 def surrogate_key_from_target(spark, source_dir):
     """Keys for the second snapshot's new ids that continue from the
     target's largest key, so they never collide across loads."""

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from starload.operators.conform import conform, sales_work_casts, staging, too_long_any
 from starload.operators.merge import empty_table, merge_snapshot, snapshot_stats, sync_safe
-from starload.session import materialize
 from starload.spec import FeedSpec, Policy, TableSpec
 
 log = logging.getLogger("starload")

@@ -3,6 +3,7 @@
 import pytest
 
 from helpers import diff_rows, duck_rows, same_rows, spark_rows
+from starload.plans import jobs as J
 from starload.plans import primitives as P
 from starload.plans import profiling as R
 
@@ -32,6 +33,8 @@ CASES = {
     "concat_key_match": (P.concat_key_match, P.CONCAT_KEY_MATCH_SQL),
     "not_in_anti": (P.not_in_anti, P.NOT_IN_ANTI_SQL),
     "scalar_subquery": (P.scalar_subquery, P.SCALAR_SUBQUERY_SQL),
+    "surrogate_key": (J.surrogate_key, J.SURROGATE_KEY_SQL),
+    "surrogate_key_from_target": (J.surrogate_key_from_target, J.SURROGATE_KEY_FROM_TARGET_SQL),
 }
 
 
