@@ -140,7 +140,13 @@ def assign_keys(
     """
     out = new_rows
     for rule in rules:
-        out = global_rank(out, rule.rank_on, out=f"_rank_{rule.name}", dense=rule.dense, buckets=buckets)
+        if buckets == 1:
+            # the caller bounded the row count: rank in one ordered window
+            fn = F.dense_rank() if rule.dense else F.rank()
+            w = Window.orderBy(F.col(rule.rank_on).asc_nulls_last())
+            out = out.withColumn(f"_rank_{rule.name}", fn.over(w))
+        else:
+            out = global_rank(out, rule.rank_on, out=f"_rank_{rule.name}", dense=rule.dense, buckets=buckets)
         out = out.withColumn(rule.name, (F.lit(bases[rule.name]) + F.col(f"_rank_{rule.name}")).cast("bigint")).drop(
             f"_rank_{rule.name}"
         )

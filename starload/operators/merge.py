@@ -45,6 +45,7 @@ from starload.functions.columns import (
 )
 from starload.operators.keys import assign_keys, global_rank, key_base
 from starload.spec import Policy, TableSpec
+from starload.session import empty_frame
 
 MK = "_mk"
 
@@ -66,7 +67,7 @@ def match_key(df: DataFrame, spec: TableSpec) -> Column:
 
 def empty_table(spark, spec: TableSpec) -> DataFrame:
     """A first load starts from an empty table of the target's schema."""
-    return spark.createDataFrame([], spec.schema_ddl())
+    return empty_frame(spark, spec.schema_ddl())
 
 
 def _pattern(cols: list[str]) -> Column:

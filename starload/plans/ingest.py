@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starload.operators.conform import conform
 from starload.plans import retail
 from starload.plans.replay import feed_snapshot, snapshot_dates
-from starload.session import new_run_dir
+from starload.session import empty_frame, new_run_dir
 from starload.sources.csv import csv_lines, export_csv, landing_path, parse_landed_lines, publish, read_csv_typed
 from starload.sources.jdbc import extract_sliced, slice_bounds
 from starload.sources.tables import StagingTable, read_table
@@ -55,7 +55,7 @@ def ingest_feed(spark: SparkSession, feed_table: DataFrame, feed: FeedSpec, run_
         else:
             log.error("%s %s: snapshot rejected", feed.name, d)
     if not loaded:
-        return spark.createDataFrame([], staging_ddl(feed) + ", SNAP_DT date")
+        return empty_frame(spark, staging_ddl(feed) + ", SNAP_DT date")
     return reduce(lambda a, b: a.unionByName(b), loaded)
 
 

@@ -34,7 +34,7 @@ from starload.plans.replay import (
     replay_states,
     snapshot_dates,
 )
-from starload.session import new_run_dir
+from starload.session import empty_frame, materialize, new_run_dir
 from starload.sources.tables import read_table
 from starload.spec import FeedSpec, Policy
 
@@ -190,9 +190,10 @@ def _first_table(spark, feed_df, feed, spec, label):
 def _day_two(spark, source_dir, name):
     feed, spec = retail.LOADS[name]
     feed_df = _feed(spark, source_dir, feed)
+    run_dir = new_run_dir(spark, f"{name}-day2")
     target, dates = _first_table(spark, feed_df, feed, spec, f"{name}-day1")
     d = dates[1]
-    source = load_source(feed_snapshot(feed_df, d), feed, spec)
+    source = materialize(load_source(feed_snapshot(feed_df, d), feed, spec), f"{run_dir}/staging")
     return target, source, spec, d
 
 
@@ -429,7 +430,7 @@ def key_stability_check(spark, source_dir):
         )
         out.append(rerun)
     if not out:
-        return spark.createDataFrame([], "SNAP_DT date, LOC_ID bigint, OLD_KEY bigint, NEW_KEY bigint")
+        return empty_frame(spark, "SNAP_DT date, LOC_ID bigint, OLD_KEY bigint, NEW_KEY bigint")
     res = out[0]
     for o in out[1:]:
         res = res.unionByName(o)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.conform import conform, sales_work_casts, staging, too_long_any
 from starload.operators.merge import empty_table, merge_snapshot, snapshot_stats, sync_safe
+from starload.session import materialize
 from starload.spec import FeedSpec, Policy, TableSpec
 
 log = logging.getLogger("starload")
@@ -69,7 +70,7 @@ class Progress:
         return r["SNAP_DT"], r["STATE"]
 
     def write(self, d: _dt.date, state_path: str) -> None:
-        df = self.spark.createDataFrame([(d, state_path)], "SNAP_DT date, STATE string")
+        df = self.spark.range(1).select(F.lit(d).alias("SNAP_DT"), F.lit(state_path).alias("STATE"))
         df.coalesce(1).write.mode("overwrite").parquet(self.path)
 
 
@@ -111,7 +112,8 @@ def replay(
         if stop_after is not None and applied >= stop_after:
             break
         snap = feed_snapshot(feed_table, d)
-        src = load_source(snap, feed, spec)
+        # the snapshot lands once in a staging table; the merge reads it often
+        src = materialize(load_source(snap, feed, spec), f"{run_dir}/{spec.name}/staging/snap={d.isoformat()}")
         limit_check = too_long_any(feed) if (feed is not None and check_limits) else None
         if limit_check is not None:
             # the limits name staging columns; the work table binds them by position
@@ -192,7 +194,9 @@ def replay_fact_safe(
     state = empty_table(spark, FACT)
     loc_dates = sorted(location_states)
     for d in snapshot_dates(sales_table):
-        src = load_source(feed_snapshot(sales_table, d), SALES, FACT)
+        src = materialize(
+            load_source(feed_snapshot(sales_table, d), SALES, FACT), f"{run_dir}/{FACT.name}-safe/staging/snap={d.isoformat()}"
+        )
         bad = src.where(too_long_any(_renamed_limits(SALES, FACT))).count()
         if bad:
             log.warning("%s %s: snapshot rejected, %d rows over their text limit", FACT.name, d, bad)

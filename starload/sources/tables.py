@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators.conform import ShapeError, conform
+from starload.session import empty_frame
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -26,7 +27,7 @@ def read_or_empty(spark: SparkSession, path: str | None, ddl: str) -> DataFrame:
             return spark.read.schema(ddl).parquet(path)
         except Exception:
             pass
-    return spark.createDataFrame([], ddl)
+    return empty_frame(spark, ddl)
 
 
 class StagingTable:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from starload.functions.columns import round_half_away, text_too_long
-from starload.session import new_run_dir
+from starload.session import empty_frame, new_run_dir
 
 log = logging.getLogger("starload")
 
@@ -154,7 +154,7 @@ class SalesUpsert:
                 return self.spark.read.parquet(sp), self.spark.read.parquet(rp)
             except AnalysisException:
                 b -= 1
-        return self.spark.createDataFrame([], STATE_DDL), self.spark.createDataFrame([], REJECTED_DDL)
+        return empty_frame(self.spark, STATE_DDL), empty_frame(self.spark, REJECTED_DDL)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         state, rejected = self.latest(batch_id)
