@@ -456,3 +456,23 @@ def open_rows_match_snapshot(spark, source_dir):
     table_only = open_rows.exceptAll(snap_rows).select(F.lit("TABLE").alias("SIDE"), "LOC_ID")
     snap_only = snap_rows.exceptAll(open_rows).select(F.lit("SNAPSHOT").alias("SIDE"), "LOC_ID")
     return table_only.unionByName(snap_only).distinct()
+
+
+def location_quarantine(spark, source_dir):
+    """Rows the corrected location load sets aside, per snapshot, with the
+    reason: a NULL id, or an id carried by two or more differing rows.
+    Exact repeats are counted once, as the load counts them."""
+    from starload.operators.merge import accept_snapshot
+
+    feed, spec = retail.LOADS["location"]
+    feed_df = _feed(spark, source_dir, feed)
+    parts = []
+    for d in snapshot_dates(feed_df):
+        src = load_source(feed_snapshot(feed_df, d), feed, spec)
+        _, quarantined = accept_snapshot(src, ["LOC_ID"])
+        reason = F.when(F.col("LOC_ID").isNull(), F.lit("NULL id")).otherwise(F.lit("conflicting rows"))
+        parts.append(quarantined.select(F.lit(d).alias("SNAP_DT"), *spec.data_names, reason.alias("REASON")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -132,7 +132,9 @@ def parse_value(text: Column, dtype: str, rounded: bool = False) -> tuple[Column
             text.isin("0", "0.0", "false", "FALSE", "False"), F.lit(False)
         )
     elif dtype.startswith("timestamp"):
-        val = text.try_cast("timestamp_ntz")
+        # the landing format only: yyyy-MM-dd HH:mm:ss with an optional fraction
+        shaped = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$")
+        val = F.when(shaped, text.try_cast("timestamp_ntz"))
     elif dtype == "date":
         val = text.try_cast("date")
     else:
