@@ -1,6 +1,7 @@
 """Profiling and change-analysis jobs against direct pandas/DuckDB checks."""
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from brute import isnull, norm
 from feeds import read
@@ -90,7 +91,8 @@ def test_feed_validation(spark, data_root):
     got = {(r.FEED, r.SNAP_DT): r for r in profiling.feed_validation(spark, src).collect()}
     for feed, ids in profiling.FEED_IDS.items():
         df = read(src, feed)
-        texts = [c for c in df.columns if df[c].dtype == object and c != "SNAP_DT"]
+        schema = pq.read_schema(f"{src}/{feed}.parquet")
+        texts = [f.name for f in schema if pa.types.is_string(f.type) or pa.types.is_large_string(f.type)]
         for d in sorted(df.SNAP_DT.unique()):
             part = df[df.SNAP_DT == d].drop(columns="SNAP_DT")
             rows = [tuple(norm(v) for v in r) for r in part.itertuples(index=False)]
