@@ -4,7 +4,7 @@ Parquet has no row-level MERGE or UPDATE, so every load is a function from
 (current table, snapshot) to the next table, written as a new directory by
 the caller.
 
-Legacy semantics (``Policy.reference()``)
+Legacy semantics (``Policy.legacy()``)
 -----------------------------------------
 A target row and a snapshot row *match* on an equal non-NULL natural id; the
 match is *changed* when a tracked column differs with both sides non-NULL.
@@ -314,7 +314,7 @@ def audit_stamp(df: DataFrame, as_of, flag: str = "boolean") -> DataFrame:
     )
 
 
-def soft_close(target: DataFrame, source: DataFrame, spec: TableSpec, as_of, policy: Policy = Policy.reference()) -> DataFrame:
+def soft_close(target: DataFrame, source: DataFrame, spec: TableSpec, as_of, policy: Policy = Policy.legacy()) -> DataFrame:
     """Close rows whose id has left the snapshot; never delete.
 
     Legacy: ``NOT IN`` semantics (an empty snapshot closes everything, one

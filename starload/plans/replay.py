@@ -79,7 +79,7 @@ def replay(
     feed: FeedSpec | None,
     spec: TableSpec,
     run_dir: str,
-    policy: Policy = Policy.reference(),
+    policy: Policy = Policy.legacy(),
     on_state: Callable[[_dt.date, DataFrame], None] | None = None,
     stop_after: int | None = None,
     key_cols: list[str] | None = None,

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 class Policy:
     """Switches between the legacy behaviour and the corrected one.
 
-    ``reference()`` reproduces the legacy warehouse results (plain ``<>``
+    ``legacy()`` reproduces the legacy warehouse results (plain ``<>``
     change detection, keys from the source's largest id, ``NOT IN`` closing).
     ``safe()`` turns on every correction and is the one to run in production.
     """
@@ -28,7 +28,7 @@ class Policy:
     allow_empty: bool = False
 
     @staticmethod
-    def reference() -> "Policy":
+    def legacy() -> "Policy":
         return Policy()
 
     @staticmethod
