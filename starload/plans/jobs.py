@@ -184,7 +184,7 @@ def _first_table(spark, feed_df, feed, spec, label):
     """The table a load builds from the feed's first snapshot alone."""
     dates = snapshot_dates(feed_df)
     first = feed_df.where(F.col("SNAP_DT") == F.lit(dates[0]))
-    return replay(spark, first, feed, spec, new_run_dir(spark, label)), dates
+    return replay(spark, first, feed, spec, new_run_dir(spark, label), dates=dates[:1]), dates
 
 
 def _day_two(spark, source_dir, name):

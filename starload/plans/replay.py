@@ -86,6 +86,7 @@ def replay(
     rank_cols: list[str] | None = None,
     check_limits: bool = True,
     track_progress: bool = False,
+    dates: list[_dt.date] | None = None,
 ) -> DataFrame:
     """Apply every snapshot of ``feed_table`` in date order, from empty.
 
@@ -93,7 +94,8 @@ def replay(
     legacy merge that would update a row from two changed matches changes
     nothing either.  ``stop_after`` stops after that many snapshots (a
     planned stop); calling again with the same ``run_dir`` resumes when
-    ``track_progress`` is on.
+    ``track_progress`` is on.  ``dates`` may pass the snapshot dates when the
+    caller already knows them.
     """
     prog = Progress(spark, run_dir, spec.name) if track_progress else None
     state = empty_table(spark, spec)
@@ -105,7 +107,7 @@ def replay(
     applied = 0
     # NULL patterns the table may hold; None means unknown (ask the table)
     patterns = [] if done is None else None
-    for d in snapshot_dates(feed_table):
+    for d in dates if dates is not None else snapshot_dates(feed_table):
         if done is not None and d <= done[0]:
             continue
         if stop_after is not None and applied >= stop_after:
