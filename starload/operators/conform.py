@@ -28,11 +28,12 @@ def conform(df: DataFrame, names: list[str] | tuple[str, ...]) -> DataFrame:
     return df.toDF(*names)
 
 
-def cast_to(df: DataFrame, feed: FeedSpec) -> DataFrame:
+def cast_to(df: DataFrame, feed: FeedSpec, carry: tuple[str, ...] = ()) -> DataFrame:
     """Cast already-bound columns to the staging types.
 
     Integer columns listed in ``feed.rounded`` round halves away from zero;
-    other columns use Spark's ANSI casts.
+    other columns use Spark's ANSI casts.  Columns named in ``carry`` are
+    kept unchanged in front.
     """
     out = []
     for name, typ in feed.columns:
@@ -41,7 +42,7 @@ def cast_to(df: DataFrame, feed: FeedSpec) -> DataFrame:
             out.append(round_half_away(c).alias(name))
         else:
             out.append(c.cast(typ).alias(name))
-    return df.select(*out)
+    return df.select(*carry, *out)
 
 
 def staging(snapshot: DataFrame, feed: FeedSpec) -> DataFrame:

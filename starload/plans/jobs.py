@@ -460,18 +460,22 @@ def open_rows_match_snapshot(spark, source_dir):
 def location_quarantine(spark, source_dir):
     """Rows the corrected location load sets aside, per snapshot, with the
     reason: a NULL id, or an id carried by two or more differing rows.
-    Exact repeats are counted once, as the load counts them."""
+    Exact repeats are counted once, as the load counts them.
+
+    Every snapshot is typed and split in one pass keyed on (SNAP_DT,
+    LOC_ID), so the plan does not grow with the snapshot history."""
+    from starload.operators.conform import ShapeError, cast_to
     from starload.operators.merge import accept_snapshot
 
     feed, spec = retail.LOADS["location"]
     feed_df = _feed(spark, source_dir, feed)
-    parts = []
-    for d in snapshot_dates(feed_df):
-        src = load_source(feed_snapshot(feed_df, d), feed, spec)
-        _, quarantined = accept_snapshot(src, ["LOC_ID"])
-        reason = F.when(F.col("LOC_ID").isNull(), F.lit("NULL id")).otherwise(F.lit("conflicting rows"))
-        parts.append(quarantined.select(F.lit(d).alias("SNAP_DT"), *spec.data_names, reason.alias("REASON")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    data_cols = [c for c in feed_df.columns if c != "SNAP_DT"]
+    if len(data_cols) != len(feed.names):
+        raise ShapeError(f"expecting {len(feed.names)} columns but got {len(data_cols)}")
+    bound = feed_df.where(F.col("SNAP_DT").isNotNull()).select(
+        "SNAP_DT", *[F.col(c).alias(n) for c, n in zip(data_cols, feed.names)]
+    )
+    typed = cast_to(bound, feed, carry=("SNAP_DT",)).toDF("SNAP_DT", *spec.data_names)
+    _, quarantined = accept_snapshot(typed, ["SNAP_DT", "LOC_ID"])
+    reason = F.when(F.col("LOC_ID").isNull(), F.lit("NULL id")).otherwise(F.lit("conflicting rows"))
+    return quarantined.select("SNAP_DT", *spec.data_names, reason.alias("REASON"))
