@@ -136,6 +136,11 @@ def _codec(description: str) -> WordEndBpe:
     return _loaded[key]
 
 
+def default_tokenizer() -> str:
+    """The word-end BPE file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def tokenizer_description(path: str) -> str:
     """Content of a tokenizer file on the machine that plans the job."""
     with open(path, encoding="utf-8") as f:
@@ -180,8 +185,8 @@ def encoded(docs: DataFrame, description: str, text_col: str = "text") -> DataFr
 
 def token_digests(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) for each document."""
-    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return encoded(docs.select("doc_id", "text"), tokenizer_description(path)).select(
+    description = tokenizer_description(tokenizer_file or default_tokenizer())
+    return encoded(docs.select("doc_id", "text"), description).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

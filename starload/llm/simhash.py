@@ -104,7 +104,8 @@ def links(fingerprints: DataFrame) -> DataFrame:
 def _grouped(rows: DataFrame) -> DataFrame:
     """(fp, first) of rows (id, content, fp): the smallest (id, content) of
     the component that each distinct fingerprint belongs to."""
-    firsts = rows.groupBy("fp").agg(F.min(F.when(F.col("id").isNotNull(), F.struct("id", "content"))).alias("first"))
+    named_first = F.struct(F.col("id").isNull().alias("nameless"), "id", "content")
+    firsts = rows.groupBy("fp").agg(F.min(named_first).alias("first"))
     firsts = stored(firsts, "fingerprints")
     roots = connected_components(links(firsts.select("fp")))
     rooted = firsts.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
@@ -138,25 +139,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3) -> DataFrame:
     """``docs`` with one document left of each near-duplicate group: the one
-    with the smallest id.  Rows without an id cannot be told apart, so a
-    group that has only such rows is kept whole; of repeated rows one stays.
-    """
-    rows = _fingerprinted(docs, id_col, text_col, words)
-    keep = _grouped(rows).select("first.*").where("id is not null").distinct()
+    with the smallest id, or one without an id if the group has no other."""
+    keep = _grouped(_fingerprinted(docs, id_col, text_col, words)).select("first.*").distinct()
     content = spare_name(docs, "content")
     marked = docs.withColumn(content, F.xxhash64(docs[text_col]))
-    kept = (
-        marked.join(keep, (marked[id_col] == keep["id"]) & (marked[content] == keep["content"]), "left_semi")
-        .dropDuplicates([id_col, content])
-        .drop(content)
-    )
-    nameless = _grouped(rows).where("first is null").select("fp")
-    if nameless.isEmpty():
-        return kept
-    loose = docs.where(docs[id_col].isNull())
-    fp = spare_name(docs, "fp")
-    loose = loose.withColumn(fp, fingerprint_column(loose[text_col], words))
-    return kept.unionByName(loose.join(nameless, loose[fp] == nameless["fp"], "left_semi").drop(fp))
+    same = marked[id_col].eqNullSafe(keep["id"]) & (marked[content] == keep["content"])
+    return marked.join(keep, same, "left_semi").dropDuplicates([id_col, content]).drop(content)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
