@@ -6,8 +6,8 @@ documents belong together when links lead from one to the other.
 
 Links are found without comparing pairs:
 
-1. Each distinct fingerprint is embedded as sixteen bit counts, one per
-   four-bit segment.  The Manhattan distance of two embeddings is never more
+1. Each distinct fingerprint is embedded as 32 bit counts, one per two-bit
+   segment.  The Manhattan distance of two embeddings is never more
    than the number of differing bits, so linked fingerprints have embeddings
    at most two steps apart on the grid of counts.  Everyone enters his own
    cell and the cells one step away; two within two steps meet in some cell.
@@ -31,8 +31,7 @@ from pyspark.sql import functions as F
 from starload.llm.components import connected_components
 from starload.llm.frames import spare_name, stored, table
 
-SEGMENTS = 16
-LOW_BITS = 0x1111111111111111
+SEGMENTS = 32
 BLOCK = 1 << 17
 
 
@@ -65,23 +64,29 @@ def fingerprint_column(text: Column, words: int = 3, seed: int = 42) -> Column:
     return of(text)
 
 
+def _signed(word: int) -> Column:
+    return F.lit(word - (1 << 64) if word >> 63 else word).cast("long")
+
+
 def _bit_counts(x: Column) -> Column:
-    """Bits set in each four-bit segment, packed in the same segments."""
-    return sum((F.shiftrightunsigned(x, i).bitwiseAND(F.lit(LOW_BITS)) for i in range(1, 4)), x.bitwiseAND(F.lit(LOW_BITS)))
+    """Bits set in each two-bit segment, written in the same segment."""
+    low = _signed(0x5555555555555555)
+    right, left = x.bitwiseAND(low), F.shiftrightunsigned(x, 1).bitwiseAND(low)
+    return F.shiftleft(right.bitwiseAND(left), 1).bitwiseOR(right.bitwiseXOR(left))
 
 
 def _cells(counts: Column) -> Column:
-    """The cell of an embedding and all cells one step away."""
+    """The cell of an embedding and all cells one step away.  Flipping the low
+    bit of a segment steps between 0 and 1, flipping both between 1 and 2."""
     near = [counts]
     for i in range(SEGMENTS):
-        here, step = F.shiftrightunsigned(counts, 4 * i).bitwiseAND(F.lit(7)), F.lit(1 << (4 * i))
-        near += [F.when(here < 4, counts + step), F.when(here > 0, counts - step)]
+        here = F.shiftrightunsigned(counts, 2 * i).bitwiseAND(F.lit(3))
+        near += [F.when(here < 2, counts.bitwiseXOR(_signed(1 << 2 * i))), F.when(here > 0, counts.bitwiseXOR(_signed(3 << 2 * i)))]
     return F.array_compact(F.array(*near))
 
 
 def _words_within_one_bit(x: Column) -> Column:
-    bits = [1 << i for i in range(63)] + [-(1 << 63)]
-    return F.array(x, *[x.bitwiseXOR(F.lit(b)) for b in bits])
+    return F.array(x, *[x.bitwiseXOR(_signed(1 << i)) for i in range(64)])
 
 
 def links(fingerprints: DataFrame) -> DataFrame:
