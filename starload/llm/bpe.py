@@ -30,7 +30,9 @@ from starload.llm.frames import spare_name, table
 
 #: Encoded pieces of text that a Python worker remembers before it starts
 #: afresh, and the length of the longest one worth remembering.
-PIECES_KEPT, LONGEST_KEPT = 600_000, 64
+PIECES_KEPT, LONGEST_KEPT = 300_000, 64
+#: Rows in a batch of results, which bounds a worker's memory.
+ROWS_RETURNED = 200
 
 
 def byte_characters() -> list[str]:
@@ -148,39 +150,28 @@ def tokenizer_description(path: str) -> str:
 
 
 def encode_column(spark: SparkSession, text: Column, description: str) -> Column:
-    """Ids of each text as array<int>.  The description (a few MB, whatever
-    the input) is broadcast, so that executors need no file."""
+    """struct<ids array<int>, decoded string> of each whole text: its ids, and
+    what they decode to.  The description (a few MB, whatever the input) is
+    broadcast, so that executors need no file."""
     shared = spark.sparkContext.broadcast(description)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids array<int>, decoded string")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = _codec(shared.value)
         for texts in batches:
-            yield texts.map(codec.encode)
+            for i in range(0, len(texts), ROWS_RETURNED):
+                ids = [codec.encode(t) for t in texts.iloc[i : i + ROWS_RETURNED]]
+                yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(x) for x in ids]})
 
-    return encode.asNondeterministic()(text)
-
-
-def decode_column(spark: SparkSession, ids: Column, description: str) -> Column:
-    """The text that each array of ids stands for; empty for null."""
-    shared = spark.sparkContext.broadcast(description)
-
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(shared.value)
-        for rows in batches:
-            yield rows.map(lambda x: "" if x is None else codec.decode(x))
-
-    return decode(ids)
+    return encode.asNondeterministic()(text)  # so that it runs once for both fields
 
 
 def encoded(docs: DataFrame, description: str, text_col: str = "text") -> DataFrame:
     """``docs`` with the columns ``ids`` and ``decoded`` (underscores are
     added to a name that is taken).  Null and blank texts have no ids."""
-    spark = docs.sparkSession
-    ids, decoded = spare_name(docs, "ids"), spare_name(docs, "decoded")
-    with_ids = docs.withColumn(ids, encode_column(spark, docs[text_col], description))
-    return with_ids.withColumn(decoded, decode_column(spark, with_ids[ids], description))
+    ids, decoded, both = spare_name(docs, "ids"), spare_name(docs, "decoded"), spare_name(docs, "tokens")
+    tokens = encode_column(docs.sparkSession, docs[text_col], description)
+    return docs.withColumn(both, tokens).withColumns({ids: F.col(both)["ids"], decoded: F.col(both)["decoded"]}).drop(both)
 
 
 def token_digests(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:

@@ -25,7 +25,9 @@ from starload.llm.frames import table
 START = "\N{LOWER ONE EIGHTH BLOCK}"
 #: Counts that a Python worker remembers before it starts afresh, and the
 #: length of the longest word worth remembering.
-WORDS_KEPT, LONGEST_KEPT = 600_000, 64
+WORDS_KEPT, LONGEST_KEPT = 500_000, 64
+#: Texts whose new words are learnt together.
+TEXTS_AT_ONCE = 500
 
 
 def piece_scores(model_file: str) -> dict[str, int]:
@@ -108,7 +110,8 @@ def token_count_column(spark: SparkSession, text: Column, scores: dict[str, int]
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counts = _of_worker(*shared.value)
         for texts in batches:
-            yield pd.Series(counts.count(list(texts)), dtype="int64")
+            for i in range(0, len(texts), TEXTS_AT_ONCE):
+                yield pd.Series(counts.count(list(texts.iloc[i : i + TEXTS_AT_ONCE])), dtype="int64")
 
     return count(text)
 
