@@ -48,7 +48,7 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none", re.I)
 #: Cost of a tag that no labelled page has, and pages to learn from.
-UNSEEN, SAMPLE_PAGES = 0.3, 500
+UNSEEN, SAMPLE_PAGES = 0.05, 500
 
 
 def _is_skipped(name: str, rest: str, in_article: bool) -> bool:
