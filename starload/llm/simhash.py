@@ -145,11 +145,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3) -> DataFrame:
     """``docs`` with one document left of each near-duplicate group: the one
     with the smallest id, or one without an id if the group has no other."""
-    keep = _grouped(_fingerprinted(docs, id_col, text_col, words)).select("first.*").distinct()
-    content = spare_name(docs, "content")
+    keep = _grouped(_fingerprinted(docs, id_col, text_col, words)).select("first.id", "first.content").distinct()
+    content, row = spare_name(docs, "content"), spare_name(docs, "row")
+    keep = keep.select(F.col("content").alias(content), F.xxhash64("id", "content").alias(row))
     marked = docs.withColumn(content, F.xxhash64(docs[text_col]))
-    same = marked[id_col].eqNullSafe(keep["id"]) & (marked[content] == keep["content"])
-    return marked.join(keep, same, "left_semi").dropDuplicates([id_col, content]).drop(content)
+    marked = marked.withColumn(row, F.xxhash64(id_col, content))
+    # Both steps have the same keys, so that texts are shuffled once.
+    return marked.join(keep, [content, row], "left_semi").dropDuplicates([content, row]).select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
