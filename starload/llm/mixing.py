@@ -120,33 +120,28 @@ def with_copies(
     text = docs[text_col]
     marked = docs.select(
         F.struct(*[docs[c] for c in carry or docs.columns]).alias("row"),
-        docs[source_col].cast("string").alias("source"),
+        # A mark sets names apart from null, so that plain joins find both.
+        F.coalesce(F.concat(F.lit("="), docs[source_col].cast("string")), F.lit("")).alias("source"),
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), docs[id_col].cast("string"), text).alias("place"),
     ).withColumn("slot", F.pmod("place", F.lit(SLOTS)).cast("int"))
     counts = stored(marked.groupBy("source", "size", "slot").agg(F.count("*").alias("n")), "lengths")
     sums = counts.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size")).collect()
-    sums.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode()))
+    sums.sort(key=lambda r: (not r["source"], r["source"].encode()))
     sizes = [r["source_size"] for r in sums]
     targets = share_out(sizes, [weights[i % len(weights)] for i in range(len(sums))], share * sum(sizes), most)
     budgets = docs.sparkSession.createDataFrame(
         [(r["source"], s, t) for r, s, t in zip(sums, sizes, targets)], "source string, source_size long, target double"
     )
-    lengths = counts.groupBy("source", "size").agg(F.sum("n").alias("n")).alias("l")
-    known = lengths.join(F.broadcast(budgets.alias("b")), F.expr("l.source <=> b.source")).select("l.*", "source_size", "target")
+    known = counts.groupBy("source", "size").agg(F.sum("n").alias("n")).join(F.broadcast(budgets), "source")
     earlier = Window.partitionBy("source", "size").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).alias("c")
-    quotas = stored(
-        _plan(known).alias("p")
-        .join(before, F.expr("p.source <=> c.source and p.size = c.size"))
-        .select("p.source", "p.size", "slot", "source_size", "target", "passes", (F.col("picks") - F.col("before")).alias("quota")),
-        "quotas",
-    ).alias("q")
-    in_slot = Window.partitionBy("source", "size", "slot").orderBy("place")
-    ranked = marked.withColumn("rank", F.row_number().over(in_slot)).alias("m")
-    return ranked.join(quotas, F.expr("m.source <=> q.source and m.size = q.size and m.slot = q.slot")).select(
-        "row", "m.size", "source_size", "target", (F.col("passes") + (F.col("rank") <= F.col("quota")).cast("long")).alias("copies")
-    )
+    before = counts.select("source", "size", "slot", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    quotas = _plan(known).join(before, ["source", "size"]).withColumn("quota", F.col("picks") - F.col("before"))
+    quotas = stored(quotas.drop("picks", "before"), "quotas")
+    place = ["source", "size", "slot"]
+    ranked = marked.withColumn("rank", F.row_number().over(Window.partitionBy(*place).orderBy("place")))
+    copies = F.col("passes") + (F.col("rank") <= F.col("quota")).cast("long")
+    return ranked.join(quotas, place).select("row", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mixed(docs: DataFrame, **settings) -> DataFrame:
