@@ -13,11 +13,13 @@ import datetime as _dt
 import logging
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators.conform import conform, sales_work_casts, staging, too_long_any
 from starload.operators.merge import empty_table, merge_snapshot, snapshot_stats, sync_safe
+from starload.sources.tables import is_missing
 from starload.spec import FeedSpec, Policy, TableSpec
 
 log = logging.getLogger("starload")
@@ -61,7 +63,9 @@ class Progress:
     def read(self) -> tuple[_dt.date, str] | None:
         try:
             rows = self.spark.read.parquet(self.path).collect()
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return None
         if not rows:
             return None

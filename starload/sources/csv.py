@@ -113,6 +113,12 @@ def read_text_fields(spark: SparkSession, path: str, n_fields: int) -> DataFrame
     )
 
 
+# Numbers as the source spells them: no type suffix such as 1.5d, and only
+# zeros after the point of an integer.
+_INTEGRAL = r"^\s*[+-]?[0-9]+(?:\.0*)?\s*$"
+_NUMBER = r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
+
+
 def parse_value(text: Column, dtype: str, rounded: bool = False) -> tuple[Column, Column]:
     """(typed value, parse failure) for one text field of the landing format."""
     if dtype in ("bigint", "int"):
@@ -122,11 +128,11 @@ def parse_value(text: Column, dtype: str, rounded: bool = False) -> tuple[Column
             ok = dec.isNotNull()
         else:
             val = dec
-            ok = dec.isNotNull() & (F.floor(dec) == dec)
+            ok = dec.isNotNull() & text.rlike(_INTEGRAL)
         val = F.when(ok, val.try_cast("decimal(38,0)")).try_cast(dtype)
         return val, text.isNotNull() & val.isNull()
     if dtype == "double":
-        val = text.try_cast("double")
+        val = F.when(text.rlike(_NUMBER), text.try_cast("double"))
     elif dtype == "boolean":
         val = F.when(text.isin("1", "1.0", "true", "TRUE", "True"), F.lit(True)).when(
             text.isin("0", "0.0", "false", "FALSE", "False"), F.lit(False)
@@ -171,14 +177,16 @@ def read_csv_typed(spark: SparkSession, path: str, feed: FeedSpec) -> DataFrame:
 # One CSV field after its comma: quoted (quotes doubled inside) or unquoted
 # up to the next comma.  The line is matched with a comma put in front, so
 # every field, the first one and empty ones included, consumes its comma.
-_FIELD = ',("(?:[^"]|"")*"|[^,]*)'
+# Possessive, so that a long quoted field costs no recursion.
+_QUOTED = '"(?:[^"]++|"")*+"'
+_FIELD = f",({_QUOTED}|[^,]*)"
 
 
 def split_csv_line(line: Column) -> tuple[Column, Column]:
     """(fields, well-formed) for one CSV line; quoted fields keep quotes."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     rejoined = F.array_join(fields, ",")
-    quoted_ok = F.forall(fields, lambda f: ~f.startswith('"') | f.rlike('^"(?:[^"]|"")*"$'))
+    quoted_ok = F.forall(fields, lambda f: ~f.startswith('"') | f.rlike(f"^{_QUOTED}$"))
     return fields, (rejoined == line) & quoted_ok
 
 

@@ -8,6 +8,7 @@ to a new folder first and only then becomes the current one.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +21,19 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name.lower()}.parquet")
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because there is nothing at the path."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def read_or_empty(spark: SparkSession, path: str | None, ddl: str) -> DataFrame:
     """The table at ``path``, or an empty table of that schema if absent."""
     if path:
         try:
             return spark.read.schema(ddl).parquet(path)
-        except Exception:
-            pass
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
     return empty_frame(spark, ddl)
 
 

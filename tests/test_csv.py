@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+import pytest
+
 from starload.sources.csv import csv_lines, export_csv, parse_landed_lines, read_csv_typed
+from starload.sources.tables import read_or_empty
 from starload.spec import FeedSpec
 
 FEED = FeedSpec(
@@ -67,3 +70,24 @@ def test_landed_lines(spark):
     assert got[3].QTY == 3 and got[10].QTY == -2
     assert got[8].ID is None and got[8].NAME is None
     assert sorted(r.LINE_NO for r in bad.collect()) == [5, 6, 7, 9]
+
+
+def test_landed_lines_with_long_fields_and_odd_numbers(spark):
+    # made-up lines: a very long quoted field, a type suffix, and an almost integral id
+    lines = [
+        ("f/a.csv", 2, '1,"' + "x" * 200_000 + '",1,2025-06-01 10:00:00,3,1'),
+        ("f/a.csv", 3, "1.00000000001,y,1,2025-06-01 10:00:00,3,1"),
+        ("f/a.csv", 4, "1,y,1,2025-06-01 10:00:00,3.5d,1"),
+        ("f/a.csv", 5, "1.0,y,1,2025-06-01 10:00:00,3.5,1"),
+    ]
+    good, bad = parse_landed_lines(spark.createDataFrame(lines, "FILE_NAME string, LINE_NO long, LINE string"), FEED)
+    assert [r.LINE_NO for r in good.collect()] == [5]
+    assert sorted(r.LINE_NO for r in bad.collect()) == [2, 3, 4]
+
+
+def test_unreadable_table_is_not_an_empty_one(spark, tmp_path):
+    assert read_or_empty(spark, str(tmp_path / "absent"), "A long").count() == 0
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part-0.parquet").write_text("not parquet")
+    with pytest.raises(Exception):
+        read_or_empty(spark, str(tmp_path / "broken"), "A long").count()
