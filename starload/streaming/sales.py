@@ -1,190 +1,89 @@
 """Keeping the sales fact current from the sales feed read as a stream.
 
-Lines arrive in snapshot order, but the rows of one snapshot may be split
-over any number of micro-batches.  Each micro-batch is folded into a state
-table keyed by the (TXN_ID, ITEM_ID) pair:
-
-* ``LAST_SNAP`` / ``V`` / ``CONFLICT``: the latest snapshot seen for the
-  line, its value, and whether that snapshot carried differing rows;
-* ``ACC_SNAP`` / ``ACC``: the value of the latest earlier snapshot that was
-  accepted (not rejected, not conflicting), kept for when the latest one
-  turns out to be conflicting or rejected.
-
-A snapshot is rejected when any of its rows has a text over its limit; the
-set of rejected dates is a small table kept beside the state.  The current
-fact is a projection of the state.
-
-Every micro-batch writes a new state version named after its batch id, so
-a batch replayed after a restart rewrites the same version from the same
-previous one: nothing is lost or applied twice.
+Every micro-batch appends its distinct lines to a table, and nothing is ever
+rewritten.  The fact is resolved when it is read: a line has the values of its
+latest snapshot, where a snapshot with an over-long text counts for nothing and
+a line with differing rows in one snapshot keeps what it had before.  Since all
+rows of a snapshot are judged together, it does not matter how they were
+ordered or cut into batches.
+
+A batch is written to a folder named after its id, so one that is replayed
+after a restart replaces itself: nothing is lost or applied twice.
 """
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
-from starload.functions.columns import round_half_away, text_too_long
-from starload.session import empty_frame, new_run_dir
 
-log = logging.getLogger("starload")
+from starload.functions.columns import text_too_long
+from starload.operators.conform import sales_work_casts
+from starload.session import new_run_dir
+from starload.sources.tables import read_or_empty
 
 PAIR = ["TXN_ID", "ITEM_ID"]
 VALUES = ["TXN_DT", "BUSINESS_DT", "LOC_ID", "TXN_TYP", "SALES_AMOUNT", "SALES_QUANTITY", "SALES_COST", "SALES_DISCOUNT"]
-STATE_DDL = (
-    "TXN_ID bigint, ITEM_ID bigint, LAST_SNAP date, CONFLICT boolean, "
-    "V struct<TXN_DT:timestamp_ntz,BUSINESS_DT:timestamp_ntz,LOC_ID:bigint,TXN_TYP:string,"
-    "SALES_AMOUNT:double,SALES_QUANTITY:double,SALES_COST:double,SALES_DISCOUNT:double>, "
-    "ACC_SNAP date, "
-    "ACC struct<TXN_DT:timestamp_ntz,BUSINESS_DT:timestamp_ntz,LOC_ID:bigint,TXN_TYP:string,"
-    "SALES_AMOUNT:double,SALES_QUANTITY:double,SALES_COST:double,SALES_DISCOUNT:double>"
+LINES_DDL = (
+    "TXN_ID bigint, ITEM_ID bigint, TXN_DT timestamp_ntz, BUSINESS_DT timestamp_ntz, LOC_ID bigint, TXN_TYP string, "
+    "SALES_AMOUNT double, SALES_QUANTITY double, SALES_COST double, SALES_DISCOUNT double, SNAP_DT date"
 )
-REJECTED_DDL = "SNAP_DT date"
 
 
-def staged_lines(batch: DataFrame) -> DataFrame:
-    """The staging casts of the sales extraction: quantity rounded to an
-    integer (halves away from zero), kept as a float in the fact."""
-    return batch.withColumn("SALES_QUANTITY", round_half_away(F.col("SALES_QUANTITY")).cast("double"))
+def received_lines(batch: DataFrame) -> DataFrame:
+    """The distinct lines of a batch, cast as the batch fact casts them."""
+    return sales_work_casts(batch).select(*PAIR, *VALUES, "SNAP_DT").distinct()
 
 
-def apply_batch(state: DataFrame, rejected: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fold one micro-batch of sales rows into (state, rejected dates)."""
-    rows = staged_lines(batch)
-    new_rej = rows.where(text_too_long(F.col("TXN_TYP"), 5)).select("SNAP_DT")
-    rejected = rejected.unionByName(new_rej).distinct()
-    rows = rows.where(F.col("TXN_ID").isNotNull() & F.col("ITEM_ID").isNotNull())
-    v = F.struct(*[F.col(c) for c in VALUES])
-    per = rows.select(*PAIR, "SNAP_DT", v.alias("_v")).groupBy(*PAIR, "SNAP_DT").agg(
-        F.count_distinct("_v").alias("_nd"), F.min("_v").alias("_v")
-    )
-    # one row per (line, snapshot) of the batch: tiny groups per line
-    w = Window.partitionBy(*PAIR)
-    per = per.withColumn("_bmax", F.max("SNAP_DT").over(w))
-    rej = rejected.select(F.col("SNAP_DT").alias("_rj"), F.lit(True).alias("_is_rej"))
-    per = per.join(F.broadcast(rej), per["SNAP_DT"] == rej["_rj"], "left").drop("_rj")
-    earlier_ok = (F.col("SNAP_DT") < F.col("_bmax")) & (F.col("_nd") == 1) & F.col("_is_rej").isNull()
-    agg = per.groupBy(*PAIR).agg(
-        F.max("SNAP_DT").alias("_bmax"),
-        F.max_by(F.struct("_nd", "_v"), "SNAP_DT").alias("_last"),
-        F.max(F.when(earlier_ok, F.col("SNAP_DT"))).alias("_bacc_snap"),
-        F.max_by(F.when(earlier_ok, F.col("_v")), F.when(earlier_ok, F.col("SNAP_DT"))).alias("_bacc"),
-    )
-    old = state.select(*[F.col(c).alias(f"_o_{c}") for c in state.columns])
-    j = old.join(agg, (old["_o_TXN_ID"] == agg["TXN_ID"]) & (old["_o_ITEM_ID"] == agg["ITEM_ID"]), "full_outer")
-    j = j.join(F.broadcast(rej), j["_o_LAST_SNAP"] == rej["_rj"], "left")
-
-    in_batch = F.col("_bmax").isNotNull()
-    has_old = F.col("_o_LAST_SNAP").isNotNull()
-    same = has_old & in_batch & (F.col("_bmax") == F.col("_o_LAST_SNAP"))
-    newer = in_batch & (~has_old | (F.col("_bmax") > F.col("_o_LAST_SNAP")))
-    old_last_ok = has_old & ~F.col("_o_CONFLICT") & F.col("_is_rej").isNull()
-
-    last_snap = F.when(newer, F.col("_bmax")).otherwise(F.col("_o_LAST_SNAP"))
-    conflict = (
-        F.when(newer, F.col("_last._nd") > 1)
-        .when(
-            same,
-            F.col("_o_CONFLICT") | (F.col("_last._nd") > 1) | ~F.col("_o_V").eqNullSafe(F.col("_last._v")),
-        )
-        .otherwise(F.col("_o_CONFLICT"))
-    )
-    value = F.when(newer, F.col("_last._v")).otherwise(F.col("_o_V"))
-    # accepted value: the latest valid candidate older than the new latest snapshot
-    c_old_acc = F.struct(F.col("_o_ACC_SNAP").alias("s"), F.col("_o_ACC").alias("v"))
-    c_old_last = F.when(newer & old_last_ok, F.struct(F.col("_o_LAST_SNAP").alias("s"), F.col("_o_V").alias("v")))
-    c_batch = F.when(F.col("_bacc_snap").isNotNull(), F.struct(F.col("_bacc_snap").alias("s"), F.col("_bacc").alias("v")))
-    cands = F.array(c_old_acc, c_old_last, c_batch)
-    best = F.aggregate(
-        cands,
-        F.struct(F.lit(None).cast("date").alias("s"), F.col("_o_ACC").alias("v")),
-        lambda acc, x: F.when(
-            x.isNotNull() & x["s"].isNotNull() & (acc["s"].isNull() | (x["s"] > acc["s"])), x
-        ).otherwise(acc),
-    )
-    nxt = j.select(
-        F.coalesce("_o_TXN_ID", "TXN_ID").alias("TXN_ID"),
-        F.coalesce("_o_ITEM_ID", "ITEM_ID").alias("ITEM_ID"),
-        last_snap.alias("LAST_SNAP"),
-        conflict.alias("CONFLICT"),
-        value.alias("V"),
-        best["s"].alias("ACC_SNAP"),
-        F.when(best["s"].isNotNull(), best["v"]).alias("ACC"),
+def _judged(lines: DataFrame) -> DataFrame:
+    """One row per line and accepted snapshot: its smallest and largest
+    values, which differ when the snapshot contradicts itself."""
+    # One row per rejected day, so the broadcast is bounded by the calendar.
+    rejected = lines.where(text_too_long(F.col("TXN_TYP"), 5)).select("SNAP_DT").distinct()
+    known = lines.where(F.col("TXN_ID").isNotNull() & F.col("ITEM_ID").isNotNull())
+    values = F.struct(*VALUES)
+    return (
+        known.join(F.broadcast(rejected), "SNAP_DT", "left_anti")
+        .groupBy(*PAIR, "SNAP_DT")
+        .agg(F.min(values).alias("low"), F.max(values).alias("high"))
     )
-    return nxt, rejected
-
-
-def current_fact(state: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The fact as the state stands: the latest snapshot's value unless it
-    conflicted or was rejected, else the last accepted one."""
-    rej = rejected.select(F.col("SNAP_DT").alias("_rj"), F.lit(True).alias("_is_rej"))
-    j = state.join(F.broadcast(rej), state["LAST_SNAP"] == rej["_rj"], "left")
-    use_last = ~F.col("CONFLICT") & F.col("_is_rej").isNull()
-    val = F.when(use_last, F.col("V")).otherwise(F.col("ACC"))
-    out = j.select(*PAIR, val.alias("_r")).where(F.col("_r").isNotNull())
-    return out.select(
-        *PAIR,
-        F.col("_r.TXN_DT").alias("TXN_DT"),
-        F.col("_r.BUSINESS_DT").alias("BUSINESS_DT"),
-        F.col("_r.TXN_DT").alias("DAY_KEY"),
-        *[F.col(f"_r.{c}").alias(c) for c in VALUES if c not in ("TXN_DT", "BUSINESS_DT")],
+
+
+def current_fact(lines: DataFrame) -> DataFrame:
+    """The fact after all ``lines`` received so far."""
+    latest = _judged(lines).where("low = high").groupBy(*PAIR).agg(F.max_by("low", "SNAP_DT").alias("v"))
+    return latest.select(
+        *PAIR, "v.TXN_DT", "v.BUSINESS_DT", F.col("v.TXN_DT").alias("DAY_KEY"), *[f"v.{c}" for c in VALUES if c not in ("TXN_DT", "BUSINESS_DT")]
     )
 
 
+def conflicting_lines(lines: DataFrame) -> DataFrame:
+    """The received lines that contradict another one of their snapshot."""
+    return lines.join(_judged(lines).where("low != high").select(*PAIR, "SNAP_DT"), [*PAIR, "SNAP_DT"], "left_semi")
+
+
 class SalesUpsert:
-    """foreachBatch sink that keeps versioned state under ``root``."""
+    """foreachBatch sink that appends lines to a table under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _paths(self, batch_id: int) -> tuple[str, str]:
-        return f"{self.root}/state/b={batch_id:09d}", f"{self.root}/rejected/b={batch_id:09d}"
-
-    def latest(self, before: int) -> tuple[DataFrame, DataFrame]:
-        """State written by the latest batch before ``before`` (empty if none)."""
-        b = before - 1
-        # an empty micro-batch still writes its version, so this stops at once
-        while b >= 0:
-            sp, rp = self._paths(b)
-            try:
-                return self.spark.read.parquet(sp), self.spark.read.parquet(rp)
-            except AnalysisException:
-                b -= 1
-        return empty_frame(self.spark, STATE_DDL), empty_frame(self.spark, REJECTED_DDL)
+        self.path = f"{root.rstrip('/')}/lines"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        state, rejected = self.latest(batch_id)
-        nxt, rej = apply_batch(state, rejected, batch)
-        sp, rp = self._paths(batch_id)
-        rej.coalesce(1).write.mode("overwrite").parquet(rp)
-        nxt.write.mode("overwrite").parquet(sp)
-        self.last_batch = batch_id
-
-    def last_committed(self) -> int:
-        """Id of the last batch the checkpoint records as committed (-1 if none).
-
-        The commit log holds one small file per batch, named by its id.
-        """
-        try:
-            files = self.spark.read.text(f"{self.root}/checkpoint/commits").select(F.input_file_name().alias("f"))
-            ids = files.select(F.regexp_extract("f", r"/(\d+)$", 1).cast("int").alias("b")).agg(F.max("b"))
-            b = ids.collect()[0][0]
-            return -1 if b is None else int(b)
-        except AnalysisException:
-            return -1
+        received_lines(batch).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+
+    def lines(self) -> DataFrame:
+        return read_or_empty(self.spark, self.path, LINES_DDL).select(*PAIR, *VALUES, "SNAP_DT")
 
     def current(self) -> DataFrame:
-        state, rejected = self.latest(self.last_committed() + 1)
-        return current_fact(state, rejected)
+        return current_fact(self.lines())
+
+    def quarantined(self) -> DataFrame:
+        return conflicting_lines(self.lines())
 
 
 def run_sales_stream(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
-    """Drain a sales stream into the versioned state under ``root`` (which
-    also holds the checkpoint) and return the current fact."""
+    """Drain a sales stream into the table under ``root`` (which also holds
+    the checkpoint) and return the current fact."""
     sink = SalesUpsert(spark, root)
     q = (
         stream.writeStream.foreachBatch(sink)

@@ -6,7 +6,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from starload.streaming.landing import run_landing_stream
-from starload.streaming.sales import REJECTED_DDL, STATE_DDL, apply_batch, current_fact, run_sales_stream
+from starload.streaming.sales import SalesUpsert, run_sales_stream
 from starload.plans import retail
 
 COLS = "TXN_DT timestamp_ntz, BUSINESS_DT timestamp_ntz, TXN_ID long, ITEM_ID long, LOC_ID long, TXN_TYP string, " \
@@ -33,26 +33,37 @@ def expected():
     return {(1, 1): 11.0, (1, 2): 5.0, (2, 1): 7.0, (3, 1): 4.0}
 
 
-def fold(spark, batches):
-    state = spark.createDataFrame([], STATE_DDL)
-    rejected = spark.createDataFrame([], REJECTED_DDL)
-    for b in batches:
-        state, rejected = apply_batch(state, rejected, spark.createDataFrame(b, COLS))
-        state, rejected = state.cache(), rejected.cache()
-    return {(r.TXN_ID, r.ITEM_ID): r.SALES_AMOUNT for r in current_fact(state, rejected).collect()}
+def fold(spark, root, batches):
+    sink = SalesUpsert(spark, str(root))
+    for i, b in enumerate(batches):
+        sink(spark.createDataFrame(b, COLS), i)
+    return sink
 
 
-def test_fold_any_split(spark):
-    assert fold(spark, [ROWS]) == expected()
+def amounts(fact):
+    return {(r.TXN_ID, r.ITEM_ID): r.SALES_AMOUNT for r in fact.collect()}
+
+
+def test_fold_any_split(spark, tmp_path):
     by_day = [[r for r in ROWS if r[-1] == d] for d in (D1, D2, D3)]
-    assert fold(spark, by_day) == expected()
-    fine = [[r] for r in ROWS]
-    assert fold(spark, fine) == expected()
+    for i, batches in enumerate([[ROWS], by_day, [ROWS[i : i + 5] for i in range(0, len(ROWS), 5)]]):
+        assert amounts(fold(spark, tmp_path / str(i), batches).current()) == expected()
+
+
+def test_conflicts_found_across_batches(spark, tmp_path):
+    # one line: accepted on day 1, contradicting itself on days 2 and 3
+    rows = [line(1, 1, 7.0, D1), line(1, 1, 8.0, D2), line(1, 1, 9.0, D2), line(1, 1, 10.0, D3), line(1, 1, 11.0, D3)]
+    for cut in range(1, len(rows)):
+        sink = fold(spark, tmp_path / str(cut), [rows[:cut], rows[cut:]])
+        assert amounts(sink.current()) == {(1, 1): 7.0}
+        assert sorted(r.SALES_AMOUNT for r in sink.quarantined().collect()) == [8.0, 9.0, 10.0, 11.0]
 
 
-def test_quantity_rounds_half_away(spark):
-    got = fold(spark, [[line(1, 2, 5.0, D1, qty=2.5), line(1, 3, 5.0, D1, qty=-1.5)]])
-    assert set(got) == {(1, 2), (1, 3)}
+def test_casts_and_replayed_batch(spark, tmp_path):
+    sink = fold(spark, tmp_path, [[line(1, 2, 5.0, D1, qty=2.5), line(1, 3, 5.0, D1, qty=-1.5)]])
+    sink(spark.createDataFrame([line(1, 2, 5.0, D1, qty=2.5)], COLS), 0)
+    (row,) = sink.current().collect()
+    assert row.SALES_QUANTITY == 3.0 and row.TXN_DT == row.DAY_KEY == dt.datetime(2025, 6, 1)
 
 
 def test_stream_restart(spark, tmp_path):
