@@ -120,10 +120,8 @@ def csv_export(spark, source_dir):
     loc = read_table(spark, source_dir, retail.LOCATION.name)
     last = snapshot_dates(loc)[-1]
     snap = feed_snapshot(loc, last)
-    path = export_csv(snap, f"{new_run_dir(spark, 'export')}/v_location_tr", retail.LOCATION.header)
-    header = ",".join(retail.LOCATION.header)
-    text = spark.read.text(path)
-    return text.where(F.col("value") != header).select(F.col("value").alias("LINE"))
+    export_csv(snap, f"{new_run_dir(spark, 'export')}/v_location_tr", retail.LOCATION.header)
+    return csv_export_lines(snap)
 
 
 def csv_export_lines(df: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.columns import yes_no
+from starload.functions.columns import text_too_long, yes_no
 from starload.operators.keys import assign_keys, global_rank, key_base
 from starload.operators.merge import (
     changed_match_counts,
@@ -388,6 +388,25 @@ def sales_by_area_day(spark, source_dir):
     )
 
 
+def fact_rollup_by_channel(spark, source_dir):
+    """Corrected sales fact rolled up to channel and business day.  A line
+    counts under every channel of its location in the latest bridge, or under
+    NULL if it has none."""
+    fact = fact_upsert_safe(spark, source_dir)
+    bridge = read_table(spark, source_dir, "v_channel_loc")
+    channels = (
+        feed_snapshot(bridge, snapshot_dates(bridge)[-1]).where("LOC_ID is not null and CHANNEL_ID is not null").select("LOC_ID", "CHANNEL_ID").distinct()
+    )
+    # Many lines share a location: sum them before they meet its channels.
+    names = ["AMOUNT", "QUANTITY", "COST", "DISCOUNT"]
+    by_location = fact.groupBy("BUSINESS_DT", "LOC_ID").agg(F.count("*").alias("N_LINES"), *[F.sum(f"SALES_{n}").alias(n) for n in names])
+    return (
+        by_location.join(channels, "LOC_ID", "left")
+        .groupBy("BUSINESS_DT", "CHANNEL_ID")
+        .agg(F.sum("N_LINES").alias("N_LINES"), *[F.coalesce(F.sum(n), F.lit(0.0)).alias(n) for n in names])
+    )
+
+
 def key_stability_check(spark, source_dir):
     """Laws of the corrected location load, one row per violation: a key
     that changed for an id, a key shared by two ids, or a change made by
@@ -476,6 +495,9 @@ def location_quarantine(spark, source_dir):
         "SNAP_DT", *[F.col(c).alias(n) for c, n in zip(data_cols, feed.names)]
     )
     typed = cast_to(bound, feed, carry=("SNAP_DT",)).toDF("SNAP_DT", *spec.data_names)
+    # a snapshot with an over-long text is rejected whole and never split
+    refused = typed.where(text_too_long(F.col("LOC_NAME"), 40) | text_too_long(F.col("LOC_DESC"), 40)).select("SNAP_DT").distinct()
+    typed = typed.join(F.broadcast(refused), "SNAP_DT", "left_anti")
     _, quarantined = accept_snapshot(typed, ["SNAP_DT", "LOC_ID"])
     reason = F.when(F.col("LOC_ID").isNull(), F.lit("NULL id")).otherwise(F.lit("conflicting rows"))
     return quarantined.select("SNAP_DT", *spec.data_names, reason.alias("REASON"))

@@ -8,8 +8,8 @@ and text enclosed in double quotes (inner quotes doubled) only when it holds
 a comma, a quote, a line break, or starts or ends with a blank.
 
 Lines are formatted with Spark expressions, so the whole dump stays inside
-generated code; Spark's CSV writer then only adds the header to every file
-it writes (the line is one pre-formatted column, written unquoted).
+generated code, and written as text; the first line of each task, which
+writes one file, brings the header with it.
 
 Reading binds fields by position to text columns and casts them with the
 tolerant rules of the landing format: integers accept integral decimals
@@ -27,10 +27,8 @@ from pyspark.sql import functions as F
 
 from starload.spec import FeedSpec
 
-# Field separator and quote of the formatted single-column write: characters
-# that never occur in a formatted line, so the writer copies it verbatim.
-_RAW_SEP = "\u0001"
-_RAW_QUOTE = "\u0000"
+# The low bits of monotonically_increasing_id: the row's place in its task.
+_PLACE = (1 << 33) - 1
 
 
 def _fmt_timestamp(c: Column) -> Column:
@@ -69,21 +67,9 @@ def export_csv(df: DataFrame, path: str, header: list[str] | tuple[str, ...], mo
     the header line) and return the path."""
     if len(header) != len(df.columns):
         raise ValueError(f"header has {len(header)} names for {len(df.columns)} columns")
-    lines = df.select(csv_lines(df).alias(",".join(header)))
-    (
-        lines.write.mode(mode)
-        .option("header", True)
-        .option("sep", _RAW_SEP)
-        .option("quote", _RAW_QUOTE)
-        .option("escape", _RAW_QUOTE)
-        .option("quoteAll", False)
-        .option("escapeQuotes", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("emptyValue", "")
-        .option("nullValue", "")
-        .csv(path)
-    )
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit(_PLACE)) == 0
+    lines = df.select(F.concat(F.when(first, ",".join(header) + "\n").otherwise(""), csv_lines(df)).alias("value"))
+    lines.write.mode(mode).option("maxRecordsPerFile", 0).text(path)
     return path
 
 
@@ -99,10 +85,13 @@ def publish(df: DataFrame, landing_root: str, feed: FeedSpec) -> str:
 
 
 def read_text_fields(spark: SparkSession, path: str, n_fields: int) -> DataFrame:
-    """Headed CSV files read as text columns ``_c0.._c{n-1}`` (by position)."""
+    """Headed CSV files read as text columns ``_c0.._c{n-1}`` (by position).
+    Quoted text may hold line breaks, so each file is read by one task."""
     schema = ", ".join(f"_c{i} string" for i in range(n_fields))
     return (
         spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("lineSep", "\n")
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")

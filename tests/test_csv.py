@@ -91,3 +91,12 @@ def test_unreadable_table_is_not_an_empty_one(spark, tmp_path):
     (tmp_path / "broken" / "part-0.parquet").write_text("not parquet")
     with pytest.raises(Exception):
         read_or_empty(spark, str(tmp_path / "broken"), "A long").count()
+
+
+def test_dump_keeps_line_breaks(spark, tmp_path):
+    rows = [(1, "two\nlines"), (2, 'a "b", c'), (3, None), (4, " blank ")]
+    feed = FeedSpec("t", ("ID", "NAME"), (("ID", "bigint"), ("NAME", "string")))
+    df = spark.createDataFrame(rows, "ID long, NAME string").repartition(2)
+    path = export_csv(df, str(tmp_path / "dump"), feed.header)
+    assert all(p.read_text().startswith("ID,NAME\n") for p in (tmp_path / "dump").glob("part-*"))
+    assert sorted(tuple(r) for r in read_csv_typed(spark, path, feed).select("ID", "NAME").collect()) == rows
