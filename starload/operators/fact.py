@@ -36,9 +36,6 @@ def _lookup_loc_key(lines: DataFrame, locations: DataFrame) -> DataFrame:
 def upsert_fact_safe(target: DataFrame, source: DataFrame, locations: DataFrame, buckets: int | None = None):
     """One corrected fact load.  Returns (next fact, quarantined lines)."""
     layout = list(DWH_SALES_TXN_MASTER.layout)
-    if buckets is None:
-        # about two million distinct keys per rank bucket
-        buckets = max(1, -(-source.count() // 2_000_000))
     accepted, quarantined = accept_snapshot(source, PAIR)
     tops = target.agg(
         F.coalesce(F.max("TXN_KEY"), F.lit(0)).alias("t"),

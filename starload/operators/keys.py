@@ -7,8 +7,8 @@ is computed in ordered buckets instead:
 
 1. count rows per distinct ordering key (partial aggregation, so a hot key
    costs one row after the map side);
-2. cut the key range at boundaries taken from one ``approxQuantile`` call on
-   the distinct keys; the boundaries only balance work and never change the
+2. cut the key range at boundaries taken from one ``approxQuantile`` call;
+   the boundaries only balance work and never change the
    result, because each distinct key lands in exactly one bucket;
 3. inside each bucket a window gives the rows before each key; a bucket
    total table (one row per bucket, so its size is bounded by the bucket
@@ -60,6 +60,18 @@ def _default_buckets(df: DataFrame) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+def bucket_bounds(df: DataFrame, cols: list[str], buckets: int) -> dict[str, list]:
+    """Values that cut each column into buckets of about equal row counts,
+    for all columns in one pass.  A value is never split over two buckets."""
+    shares = [i / buckets for i in range(1, buckets)]
+    if not shares:
+        return {c: [] for c in cols}
+    types = dict(df.dtypes)
+    found = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).approxQuantile(cols, shares, 1.0 / (4 * buckets))
+    whole = ("bigint", "int", "smallint", "tinyint")
+    return {c: sorted({int(v) if types[c] in whole else v for v in values}) for c, values in zip(cols, found)}
+
+
 def rank_keys(
     keys: DataFrame,
     order_cols: list[str],
@@ -67,32 +79,21 @@ def rank_keys(
     dense: bool = False,
     weight: str | None = None,
     buckets: int | None = None,
+    bounds: list | None = None,
 ) -> DataFrame:
     """Rank rows that are already distinct on ``order_cols``.
 
     ``weight`` names a column holding how many input rows each key stands
     for (used by the non-dense rank); without it every key counts once.
+    ``bounds`` gives the buckets of the first column, if the caller has them.
     Returns ``keys`` with the extra column ``out``.
     """
     first = order_cols[0]
     n = F.lit(1).cast("bigint") if (dense or weight is None) else F.col(weight).cast("bigint")
     keys = keys.withColumn(_N, n)
-    nb = buckets or _default_buckets(keys)
     order = [F.col(c).asc_nulls_last() for c in order_cols]
-    if nb == 1:
-        # the caller bounded the key count: one ordered window is cheapest
-        w1 = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        before = F.coalesce(F.sum(_N).over(w1), F.lit(0))
-        return keys.withColumn(out, (F.lit(1) + before).cast("bigint")).drop(_N)
-    bounds: list = []
-    if nb > 1:
-        qs = [i / nb for i in range(1, nb)]
-        probe = keys.where(F.col(first).isNotNull()).select(F.col(first).cast("double").alias(first))
-        raw = probe.approxQuantile(first, qs, 1.0 / (4 * nb))
-        col_type = dict(keys.dtypes)[first]
-        if col_type in ("bigint", "int", "smallint", "tinyint"):
-            raw = [int(v) for v in raw]
-        bounds = sorted(set(raw))
+    if bounds is None:
+        bounds = bucket_bounds(keys, [first], buckets or _default_buckets(keys))[first]
     keyed = keys.withColumn(_B, _bucket_expr(F.col(first), bounds))
     w = Window.partitionBy(_B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     keyed = keyed.withColumn("_rk_before", F.coalesce(F.sum(_N).over(w), F.lit(0)))
@@ -113,7 +114,12 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataF
 
 
 def global_rank(
-    df: DataFrame, order_cols: str | list[str], out: str = "RNK", dense: bool = False, buckets: int | None = None
+    df: DataFrame,
+    order_cols: str | list[str],
+    out: str = "RNK",
+    dense: bool = False,
+    buckets: int | None = None,
+    bounds: list | None = None,
 ) -> DataFrame:
     """Add ``out``: the rank (or dense rank) of each row by ``order_cols``.
 
@@ -123,7 +129,7 @@ def global_rank(
     """
     cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     keys = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rk_w"))
-    ranked = rank_keys(keys, cols, out, dense=dense, weight="_rk_w", buckets=buckets).drop("_rk_w")
+    ranked = rank_keys(keys, cols, out, dense=dense, weight="_rk_w", buckets=buckets, bounds=bounds).drop("_rk_w")
     return _null_safe_join(df, ranked, cols)
 
 
@@ -139,14 +145,9 @@ def assign_keys(
     non-negative id in the legacy formula, or the target's largest key).
     """
     out = new_rows
+    bounds = bucket_bounds(new_rows, list({r.rank_on: None for r in rules}), buckets or _default_buckets(new_rows))
     for rule in rules:
-        if buckets == 1:
-            # the caller bounded the row count: rank in one ordered window
-            fn = F.dense_rank() if rule.dense else F.rank()
-            w = Window.orderBy(F.col(rule.rank_on).asc_nulls_last())
-            out = out.withColumn(f"_rank_{rule.name}", fn.over(w))
-        else:
-            out = global_rank(out, rule.rank_on, out=f"_rank_{rule.name}", dense=rule.dense, buckets=buckets)
+        out = global_rank(out, rule.rank_on, out=f"_rank_{rule.name}", dense=rule.dense, bounds=bounds[rule.rank_on])
         out = out.withColumn(rule.name, (F.lit(bases[rule.name]) + F.col(f"_rank_{rule.name}")).cast("bigint")).drop(
             f"_rank_{rule.name}"
         )

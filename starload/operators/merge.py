@@ -381,9 +381,6 @@ def sync_safe(
     nothing.  Returns (next table, quarantined rows).
     """
     n_src = source.count()
-    if buckets is None:
-        # about two million distinct keys per rank bucket
-        buckets = max(1, -(-n_src // 2_000_000))
     if n_src == 0 and not policy.allow_empty:
         raise EmptySnapshot(f"{spec.name}: empty snapshot refused")
     accepted, quarantined = accept_snapshot(source, key_cols)

@@ -139,7 +139,7 @@ def replay(
             cached = []
         else:
             res = merge_snapshot(
-                state, src, spec, d, stats=stats, buckets=_buckets(stats.rows), target_patterns=patterns
+                state, src, spec, d, stats=stats, target_patterns=patterns
             )
             if res.aborted:
                 log.warning("%s %s: merge aborted, %d rows with several changed matches", spec.name, d, res.n_ambiguous)
@@ -174,11 +174,6 @@ def _renamed_limits(feed: FeedSpec, spec: TableSpec) -> FeedSpec:
     return FeedSpec(feed.name, feed.header, feed.columns, limits, feed.rounded)
 
 
-def _buckets(rows: int) -> int:
-    """Rank buckets for a snapshot: about two million distinct keys each."""
-    return max(1, -(-rows // 2_000_000))
-
-
 def replay_fact_safe(
     spark: SparkSession,
     sales_table: DataFrame,
