@@ -42,19 +42,17 @@ def upsert_fact_safe(target: DataFrame, source: DataFrame, locations: DataFrame,
         F.coalesce(F.max("TXN_LINE_ITEM_KEY"), F.lit(0)).alias("l"),
     ).collect()[0]
 
-    src = accepted.select(*[F.col(c).alias(f"_s_{c}") for c in accepted.columns]).withColumn("_in", F.lit(True))
-    j = target.join(src, (target["TXN_ID"] == src["_s_TXN_ID"]) & (target["ITEM_ID"] == src["_s_ITEM_ID"]), "left")
-    chg = F.col("_in").isNotNull() & changed(
-        {c: F.col(c) for c in SALES_TRACKED}, {c: F.col(f"_s_{c}") for c in SALES_TRACKED}, null_safe=True
+    # Day and location keys follow from the line itself, so they are found
+    # once, on the snapshot's side.
+    lines = _lookup_loc_key(accepted.withColumn("DAY_KEY", day_key(F.col("TXN_DT"))), locations)
+    taken = [*SALES_TRACKED, "DAY_KEY", "LOC_KEY"]
+    j = target.join(lines.select(*PAIR, F.struct(*taken).alias("_new")), PAIR, "left")
+    chg = F.col("_new").isNotNull() & changed(
+        {c: F.col(c) for c in SALES_TRACKED}, {c: F.col("_new")[c] for c in SALES_TRACKED}, null_safe=True
     )
-    j = j.withColumn("_chg", chg)
-    unchanged = j.where(~F.col("_chg")).select(*layout)
-    updated = j.where(F.col("_chg")).select(
-        *[F.col(f"_s_{c}").alias(c) if c in SALES_TRACKED else F.col(c) for c in layout if c not in ("DAY_KEY", "LOC_KEY")]
-    )
-    updated = _lookup_loc_key(updated.withColumn("DAY_KEY", day_key(F.col("TXN_DT"))), locations)
+    kept = j.select(*[F.when(chg, F.col("_new")[c]).otherwise(F.col(c)).alias(c) if c in taken else F.col(c) for c in layout])
 
-    new = accepted.join(target.select(*PAIR), PAIR, "left_anti")
+    new = lines.join(target.select(*PAIR), PAIR, "left_anti")
     known = target.groupBy("TXN_ID").agg(F.min("TXN_KEY").alias("_known"))
     new = new.join(known, "TXN_ID", "left")
     fresh_txn = new.where(F.col("_known").isNull()).select("TXN_ID").distinct()
@@ -63,8 +61,4 @@ def upsert_fact_safe(target: DataFrame, source: DataFrame, locations: DataFrame,
     new = new.withColumn("TXN_KEY", F.coalesce(F.col("_known"), F.lit(int(tops["t"])) + F.col("_tr")).cast("bigint"))
     new = global_rank(new, PAIR, out="_lr", dense=False, buckets=buckets)
     new = new.withColumn("TXN_LINE_ITEM_KEY", (F.lit(int(tops["l"])) + F.col("_lr")).cast("bigint"))
-    new = new.withColumn("DAY_KEY", day_key(F.col("TXN_DT"))).drop("_known", "_tr", "_lr")
-    new = _lookup_loc_key(new, locations)
-
-    table = unchanged.unionByName(updated.select(*layout)).unionByName(new.select(*layout))
-    return table, quarantined
+    return kept.unionByName(new.select(*layout)), quarantined

@@ -352,13 +352,12 @@ def accept_snapshot(source: DataFrame, key_cols: list[str]) -> tuple[DataFrame,
     Exact repeats count once.  Rows with a NULL key part, and every row of a
     key carried by two or more distinct rows, are quarantined.
     """
-    distinct = source.distinct()
     null_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key_cols])
-    per_key = distinct.where(~null_key).groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_nd"))
-    marked = distinct.join(per_key, key_cols, "left")
-    bad = null_key | (F.col("_nd") > 1)
-    accepted = marked.where(~bad).drop("_nd")
-    quarantined = marked.where(bad).drop("_nd")
+    row = F.struct(*source.columns)
+    per_key = source.where(~null_key).groupBy(*key_cols).agg(F.min(row).alias("_low"), F.max(row).alias("_high"))
+    accepted = per_key.where("_low = _high").select("_low.*")
+    conflicts = per_key.where("_low != _high").select(*key_cols)
+    quarantined = source.where(null_key).unionByName(source.join(conflicts, key_cols, "left_semi")).distinct()
     return accepted, quarantined
 
 
@@ -413,7 +412,7 @@ def sync_safe(
     cols["REC_START_TS"] = F.when(restamp, ts).otherwise(F.col("REC_START_TS"))
     cols["REC_END_TS"] = F.when(reopen, open_end()).when(closing, ts).otherwise(F.col("REC_END_TS"))
     cols["REC_CLOSE_FLG"] = (
-        F.when(reopen, flag_value(spec.flag, False)).when(closing, flag_value(spec.flag, True)).otherwise(is_closed)
+        F.when(reopen, flag_value(spec.flag, False)).when(closing, flag_value(spec.flag, True)).otherwise(F.col("REC_CLOSE_FLG"))
     )
     kept = j.select(*[cols[c].alias(c) for c in target.columns])
 

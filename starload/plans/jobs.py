@@ -12,11 +12,13 @@ second and the latest day of a feed.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starload.functions.columns import text_too_long, yes_no
+from starload.functions.columns import open_end, text_too_long, yes_no
 from starload.operators.keys import assign_keys, global_rank, key_base
 from starload.operators.merge import (
     changed_match_counts,
@@ -356,6 +358,35 @@ def fact_upsert_safe(spark, source_dir):
     return replay_fact_safe(spark, sales, states, new_run_dir(spark, "sales-safe"))
 
 
+def sales_restatement(spark, source_dir):
+    """How did each load restate the sales of each business day?  One row per
+    load and day with lines in the fact: its totals after the load, and the
+    lines that the load inserted or corrected."""
+    locations, _ = _safe_location_states(spark, source_dir, "loc-safe-for-restatement")
+    sales = _feed(spark, source_dir, retail.SALES)
+    states, _ = replay_states(spark, replay_fact_safe, sales, locations, new_run_dir(spark, "sales-restated"))
+    before, parts = None, []
+    for d, after in sorted(states.items()):
+        values = F.struct(*retail.SALES_TRACKED)
+        if before is None:
+            marked = after.withColumn("_old", F.lit(None).cast(after.select(values.alias("v")).schema["v"].dataType))
+        else:
+            marked = after.join(before.select("TXN_ID", "ITEM_ID", values.alias("_old")), ["TXN_ID", "ITEM_ID"], "left")
+        known = F.col("_old").isNotNull()
+        parts.append(
+            marked.groupBy(F.lit(d).alias("SNAP_DT"), "BUSINESS_DT").agg(
+                F.count("*").alias("N_LINES"),
+                F.coalesce(F.sum("SALES_AMOUNT"), F.lit(0.0)).alias("AMOUNT"),
+                F.count_if(~known).alias("N_NEW"),
+                F.count_if(known & ~values.eqNullSafe(F.col("_old"))).alias("N_CORRECTED"),
+            )
+        )
+        before = after
+    if not parts:
+        return empty_frame(spark, "SNAP_DT date, BUSINESS_DT timestamp_ntz, N_LINES bigint, AMOUNT double, N_NEW bigint, N_CORRECTED bigint")
+    return reduce(DataFrame.unionByName, parts)
+
+
 def fact_location_lookup(spark, source_dir):
     """Location keys of the latest sales snapshot resolved in the corrected
     location dimension (closed rows still resolve)."""
@@ -476,15 +507,10 @@ def open_rows_match_snapshot(spark, source_dir):
     return table_only.unionByName(snap_only).distinct()
 
 
-def location_quarantine(spark, source_dir):
-    """Rows the corrected location load sets aside, per snapshot, with the
-    reason: a NULL id, or an id carried by two or more differing rows.
-    Exact repeats are counted once, as the load counts them.
-
-    Every snapshot is typed and split in one pass keyed on (SNAP_DT,
-    LOC_ID), so the plan does not grow with the snapshot history."""
+def _accepted_location_days(spark, source_dir) -> DataFrame:
+    """The location feed, typed, without the snapshots that are rejected whole
+    for an over-long text."""
     from starload.operators.conform import ShapeError, cast_to
-    from starload.operators.merge import accept_snapshot
 
     feed, spec = retail.LOADS["location"]
     feed_df = _feed(spark, source_dir, feed)
@@ -495,9 +521,101 @@ def location_quarantine(spark, source_dir):
         "SNAP_DT", *[F.col(c).alias(n) for c, n in zip(data_cols, feed.names)]
     )
     typed = cast_to(bound, feed, carry=("SNAP_DT",)).toDF("SNAP_DT", *spec.data_names)
-    # a snapshot with an over-long text is rejected whole and never split
-    refused = typed.where(text_too_long(F.col("LOC_NAME"), 40) | text_too_long(F.col("LOC_DESC"), 40)).select("SNAP_DT").distinct()
-    typed = typed.join(F.broadcast(refused), "SNAP_DT", "left_anti")
+    return _without_refused_days(typed, "LOC_NAME", "LOC_DESC")
+
+
+def _without_refused_days(rows: DataFrame, *texts: str) -> DataFrame:
+    """``rows`` of the days on which no text exceeds 40 characters.  Refused
+    days are no more than the calendar has, so they are broadcast."""
+    too_long = reduce(lambda a, b: a | b, [text_too_long(F.col(c), 40) for c in texts])
+    return rows.join(F.broadcast(rows.where(too_long).select("SNAP_DT").distinct()), "SNAP_DT", "left_anti")
+
+
+def location_quarantine(spark, source_dir):
+    """Rows the corrected location load sets aside, per snapshot, with the
+    reason: a NULL id, or an id carried by two or more differing rows.
+    Exact repeats are counted once, as the load counts them.
+
+    Every snapshot is typed and split in one pass keyed on (SNAP_DT,
+    LOC_ID), so the plan does not grow with the snapshot history."""
+    from starload.operators.merge import accept_snapshot
+
+    typed = _accepted_location_days(spark, source_dir)
     _, quarantined = accept_snapshot(typed, ["SNAP_DT", "LOC_ID"])
     reason = F.when(F.col("LOC_ID").isNull(), F.lit("NULL id")).otherwise(F.lit("conflicting rows"))
-    return quarantined.select("SNAP_DT", *spec.data_names, reason.alias("REASON"))
+    return quarantined.select("SNAP_DT", *retail.DWH_LOCATION_LU.data_names, reason.alias("REASON"))
+
+
+def location_history(spark, source_dir):
+    """Every version of each location with the period in which it held.
+
+    A version begins when the id appears, returns or changes, and ends when
+    the next one begins or the id leaves the feed.  Days on which the id has a
+    NULL or differing rows say nothing about it, nor do rejected snapshots.
+    """
+    attributes = [c for c in retail.DWH_LOCATION_LU.data_names if c != "LOC_ID"]
+    typed = _accepted_location_days(spark, source_dir)
+    days = [r[0] for r in typed.select("SNAP_DT").distinct().orderBy("SNAP_DT").collect()]
+    if not days:
+        columns = [f"{c} {t}" for c, t in retail.DWH_LOCATION_LU.data]
+        return empty_frame(spark, ", ".join([*columns, "VALID_FROM timestamp_ntz", "VALID_TO timestamp_ntz"]))
+    calendar = F.array(*[F.lit(d) for d in days])
+    value = F.struct(*attributes)
+    seen = (
+        typed.where("LOC_ID is not null")
+        .groupBy("LOC_ID", "SNAP_DT")
+        .agg(F.min(value).alias("value"), (F.min(value) == F.max(value)).alias("clear"))
+        .withColumn("day", F.array_position(calendar, F.col("SNAP_DT")))
+    )
+    # A stay is a run of days without a gap.  One id has a row a day at most.
+    by_day = Window.partitionBy("LOC_ID").orderBy("day")
+    seen = seen.withColumn("stay", F.col("day") - F.row_number().over(by_day))
+    seen = seen.withColumn("left_on", F.max("day").over(Window.partitionBy("LOC_ID", "stay")) + 1).where("clear")
+    running = F.lag(F.struct("stay", "value")).over(by_day)
+    starts = seen.withColumn("same", F.coalesce(running == F.struct("stay", "value"), F.lit(False))).where("not same")
+    ends_on = F.least(F.lead("day").over(by_day), "left_on")
+
+    def midnight(day):
+        return F.get(calendar, (day - 1).cast("int")).cast("timestamp_ntz")
+
+    return starts.select(
+        "LOC_ID", "value.*", midnight(F.col("day")).alias("VALID_FROM"), F.coalesce(midnight(ends_on), open_end()).alias("VALID_TO")
+    )
+
+
+#: Level, its table, and its columns for the id and the name.
+HIERARCHY = [
+    ("AREA", retail.HIER_AREA, hierarchy_area_feed, "AREA_ID", "AREA_DESC"),
+    ("REGION", retail.HIER_REGION, hierarchy_region_feed, "REGION_ID", "REGION_DESC"),
+    ("DISTRICT", retail.HIER_DISTRICT, hierarchy_district_feed, "DISTRICT_ID", "DISTRICT_DESC"),
+    ("LOCATION", retail.HIER_LOCATION, hierarchy_location_feed, "LOCATION_ID", "LOCATION_DESC"),
+]
+
+
+def hierarchy_sync_safe(spark, source_dir):
+    """All four hierarchy levels under the corrected policy: any changed
+    attribute updates a row, so a district that only moves to another region
+    arrives.  Days with a name over 40 characters change nothing."""
+    levels = []
+    for level, spec, feed_of, key, name in HIERARCHY:
+        spec = replace(spec, tracked=tuple(c for c in spec.data_names if c != key), updated=())
+        feed = _without_refused_days(feed_of(spark, source_dir), name)
+        table = replay(spark, feed, None, spec, new_run_dir(spark, f"hier-safe-{level.lower()}"), policy=Policy.safe())
+
+        def parent(column, kind):
+            return (F.col(column) if column in spec.tracked else F.lit(None)).cast(kind).alias(column)
+
+        levels.append(
+            table.select(
+                F.lit(level).alias("LEVEL"),
+                F.col(spec.keys[0].name).alias("NODE_KEY"),
+                F.col(key).alias("NODE_ID"),
+                F.col(name).alias("NODE_DESC"),
+                parent("CHAIN", "bigint"),
+                parent("AREA", "bigint"),
+                parent("REGION_ID", "bigint"),
+                parent("STOCKHOLDING_IND", "string"),
+                *retail.AUDIT,
+            )
+        )
+    return reduce(DataFrame.unionByName, levels)

@@ -53,28 +53,34 @@ def load_source(snapshot: DataFrame, feed: FeedSpec, spec: TableSpec) -> DataFra
 
 
 class Progress:
-    """Last completed snapshot per table, kept beside the states."""
+    """The snapshots a table has finished, kept beside its states.
+
+    Marks are only ever added, each after the state it names is complete, so
+    a stop at any moment leaves all earlier ones in place.
+    """
 
     def __init__(self, spark: SparkSession, run_dir: str, table: str):
         self.spark = spark
         self.path = f"{run_dir}/{table}/_progress"
-        self.table = table
 
-    def read(self) -> tuple[_dt.date, str] | None:
+    def states(self) -> dict[_dt.date, str]:
+        """Finished snapshot dates, and where the table lies after each (an
+        empty path: it has no rows yet)."""
         try:
-            rows = self.spark.read.parquet(self.path).collect()
+            rows = self.spark.read.schema("SNAP_DT date, STATE string").parquet(self.path).collect()
         except AnalysisException as error:
             if not is_missing(error):
                 raise
-            return None
-        if not rows:
-            return None
-        r = max(rows, key=lambda x: x["SNAP_DT"])
-        return r["SNAP_DT"], r["STATE"]
+            return {}
+        return {r["SNAP_DT"]: r["STATE"] for r in rows}
+
+    def read(self) -> tuple[_dt.date, str] | None:
+        """The last finished snapshot."""
+        return max(self.states().items(), default=None)
 
     def write(self, d: _dt.date, state_path: str) -> None:
         df = self.spark.range(1).select(F.lit(d).alias("SNAP_DT"), F.lit(state_path).alias("STATE"))
-        df.coalesce(1).write.mode("overwrite").parquet(self.path)
+        df.coalesce(1).write.mode("append").parquet(self.path)
 
 
 def replay(
@@ -197,6 +203,8 @@ def replay_fact_safe(
         bad = src.where(too_long_any(_renamed_limits(SALES, FACT))).count()
         if bad:
             log.warning("%s %s: snapshot rejected, %d rows over their text limit", FACT.name, d, bad)
+            if on_state is not None:
+                on_state(d, state)
             continue
         earlier = [x for x in loc_dates if x <= d]
         locations = location_states[earlier[-1]] if earlier else empty_table(spark, _location_spec())
