@@ -110,6 +110,17 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert clean[0].endswith("my account: [EMAIL] is open")
 
 
+def test_every_trusted_context_reveals_identifiers(spark):
+    # Made-up accounts: 2,100 contexts, each before 14 known addresses.
+    owners = [f"o{chr(97 + i // 676)}{chr(97 + i // 26 % 26)}{chr(97 + i % 26)}" for i in range(2_100)]
+    texts = [" . ".join(f"{o} account: u{j}@mail.example" for j in range(14)) + f" . {o} account: AB-5533{i:04}" for i, o in enumerate(owners)]
+    docs = documents(spark, texts)
+    patterns = personal_data.learn_patterns(docs)
+    found = personal_data.personal_data(docs, patterns).where(F.size("id") == 1)
+    assert found.count() == len(texts)
+    assert personal_data.redacted(docs, patterns).where("text like '%account: [ID]'").count() == len(texts)
+
+
 def test_quality_features_equal_plain_counts(spark):
     texts = ODD_TEXTS + sentences(7, 40, 90) + ["a b c\nx\na b c\n\n \nx #*$", "a b c a b c a b"]
     for row in quality_rules.text_features(documents(spark, texts), ["doc_id"]).collect():
