@@ -4,8 +4,9 @@ Each rule compares one share of a text (symbols, repeated lines, repeated word
 windows, ...) with a cutoff.  Cutoffs come from labelled documents: for every
 rule and stratum of text length, the lowest candidate cutoff at which an exact
 binomial bound still proves that at most ``risk`` of good documents are
-rejected.  The error probability is divided over all bounds that are tested,
-so that all chosen cutoffs hold at once.
+rejected.  The error probability is divided over rules and strata, so that all
+chosen cutoffs hold at once.  Within one of them, cutoffs are tested from the
+loosest on up to the first that fails; a fixed order needs no further division.
 
 Everything is DataFrame expressions; texts never leave the JVM.
 """
@@ -143,7 +144,7 @@ def choose_cutoffs(features: DataFrame, labels: DataFrame, risk: float = RISK, e
     held: dict[tuple[str, int], dict[int, int]] = {}
     for row in counts:
         held.setdefault((row["rule"], row["stratum"]), {})[row["step"]] = row["count"]
-    each = error / (len(RULES) * len(STRATA) * STEPS)
+    each = error / (len(RULES) * len(STRATA))
     cutoffs = {}
     for key, by_step in held.items():
         total, over = sum(by_step.values()), 0

@@ -151,6 +151,15 @@ def test_cutoffs_reject_symbols_and_spare_good_text(spark):
     assert kept.where("doc_id < 1500").count() >= 0.96 * (1_500 - failed)
 
 
+def test_cutoffs_need_546_good_texts(spark):
+    # Without rejections, n texts prove 1% if 0.99^n <= 0.05 / (4 rules x 3 strata).
+    row = "id AS doc_id, 100L AS n_words, 500L AS word_chars, 0L AS n_symbols, 0L AS n_capitals, 0L AS n_dup_lines, 9 AS n_lines, 0L AS n_repeat_words"
+    features = spark.range(546).selectExpr(*row.split(", "))
+    labels = features.selectExpr("doc_id", "1 AS quality")
+    assert quality_rules.choose_cutoffs(features, labels) == {(rule, 0): 0.0 for rule in quality_rules.RULES}
+    assert quality_rules.choose_cutoffs(features, labels.where("doc_id > 0")) == {}
+
+
 def test_repeated_strings_equal_brute_force(spark, monkeypatch):
     rng = random.Random(10)
     passages = ["".join(rng.choices("abc é", k=rng.randint(150, 420))) for _ in range(8)]
