@@ -4,8 +4,9 @@ Words score positive and tags negative.  What a tag costs is learnt from pages
 that mark their own article: tags that usually stand between article and
 surroundings cost much, tags within running text little.  One linear scan
 finds the contiguous stretch with the highest sum.  Elements that never hold
-article text (menus, forms, adverts, comments, ...) count as empty and are
-left out of the stretch.
+article text (menus, scripts, ...) count as empty and are left out of the
+stretch.  So are elements whose names only suggest it (adverts, comments, ...),
+but each of those is scanned as well, as it may be a wrapper of the article.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,10 +26,10 @@ from starload.llm.frames import table
 #: Elements whose content is never article text.
 SKIPPED = frozenset(
     "head title script style noscript template svg math iframe object canvas audio video map nav aside footer menu dialog "
-    "form button select textarea fieldset".split()
+    "button select textarea fieldset".split()
 )
-#: Elements that are skipped when one of their class, id or role words is here.
-SKIPPED_NAMES = frozenset(
+#: Class, id and role words of elements that are rarely the article.
+MARKS = frozenset(
     "ad ads adv advert advertisement advertising adsense sponsor sponsored promo promotion banner nav navbar navigation menu "
     "breadcrumb breadcrumbs sidebar sidenav aside footer cookie cookies consent gdpr notice notices notification alert popup modal "
     "overlay newsletter subscribe subscription signup login paywall comment comments commentlist disqus respond reply replies "
@@ -38,6 +39,13 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 "
     "h5 h6 header hr html li main nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+#: Start tags that end an open element, up to the nearest container.
+SIBLINGS = (
+    {"li": ({"li"}, {"ul", "ol"}), "tr": ({"tr"}, {"table"})}
+    | dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"}))
+    | dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"}))
+    | dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot"}, {"table"}))
+)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title|noscript)\b[^<>]*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -49,47 +57,116 @@ NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none", re.I)
 #: Cost of a tag that no labelled page has, and pages to learn from.
 UNSEEN, SAMPLE_PAGES = 0.05, 500
+#: A marked element without the page's article must have this many words, and
+#: this many times the score of the rest, to be the main text.
+MARKED_WORDS, MARKED_TIMES = 50, 10
 
 
 def _is_skipped(name: str, rest: str, in_article: bool) -> bool:
     if name in SKIPPED or (name == "header" and not in_article):
         return True
-    if not rest or name in ("html", "body", "main", "article"):
-        return False
-    if HIDDEN.search(NAMES.sub("", rest)):
-        return True
-    return any(p.lower() in SKIPPED_NAMES for m in NAMES.finditer(rest) for p in NAME_PARTS.findall(m[1] or m[2] or m[3] or ""))
+    return bool(rest) and name not in ("html", "body", "main", "article") and bool(HIDDEN.search(NAMES.sub("", rest)))
+
+
+def _is_marked(rest: str) -> bool:
+    return any(p.lower() in MARKS for m in NAMES.finditer(rest or "") for p in NAME_PARTS.findall(m[1] or m[2] or m[3] or ""))
+
+
+class _OpenElements:
+    """The open elements of a page, each with the region around it."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, int]] = []
+        self.places: dict[str, list[int]] = {}
+        self.blocks: list[int] = []
+
+    def last(self, names: Iterable[str]) -> int:
+        return max((self.places[n][-1] for n in names if self.places.get(n)), default=-1)
+
+    def start(self, name: str, region: int) -> None:
+        self.places.setdefault(name, []).append(len(self.stack))
+        if name in BLOCKS or name in SKIPPED:
+            self.blocks.append(len(self.stack))
+        self.stack.append((name, region))
+
+    def cut(self, place: int) -> int:
+        """End the element at ``place`` and all in it; the region around it."""
+        region = self.stack[place][1]
+        while len(self.stack) > place:
+            self.places[self.stack.pop()[0]].pop()
+        while self.blocks and self.blocks[-1] >= place:
+            self.blocks.pop()
+        return region
+
+    def ended_by_start(self, name: str) -> int:
+        """Place of the element that a start tag ends, or -1."""
+        same, containers = SIBLINGS.get(name, ((), ()))
+        place = self.last(same)
+        if place > self.last(containers):
+            return place
+        return self.last(["p"]) if name in BLOCKS and name != "option" else -1
 
+    def ended_by_end(self, name: str) -> int:
+        """Place of the element that an end tag ends, or -1: tags within a
+        line end no block."""
+        place = self.last([name])
+        return place if name in BLOCKS or name in SKIPPED or not self.blocks or place > self.blocks[-1] else -1
+
+
+def regions(page: str) -> list[tuple[list[tuple[str, str]], bool]]:
+    """The page outside of all marked elements, then each marked element
+    without those in it; and whether an ``article`` element starts there.
+
+    A region holds (text, "") and ("", tag) in page order, without skipped
+    elements; a tag is its lower-case name, with a slash if it ends an element.
+    """
+    out: list[list[tuple[str, str]]] = [[]]
+    with_article: set[int] = set()
+    at, region, opened = 0, 0, _OpenElements()  # region -1: skipped
+
+    def back_to(outer: int, name: str) -> None:
+        nonlocal region
+        if outer != region:
+            region = outer
+            if region >= 0:
+                out[region].append(("", "/" + name))
 
-def pieces(page: str) -> list[tuple[str, str]]:
-    """(text, "") and ("", tag) in page order, without skipped elements; a
-    tag is its lower-case name, with a slash if it ends an element."""
-    out: list[tuple[str, str]] = []
-    at, skipped, depth, start, article = 0, "", 0, 0, 0
     for m in TOKEN.finditer(page):
-        if not skipped and m.start() > at:
-            out.append((page[at : m.start()], ""))
+        if region >= 0 and m.start() > at:
+            out[region].append((page[at : m.start()], ""))
         at = m.end()
         name = (m["name"] or "").lower()
         if not name:
             continue
-        if skipped:
-            if name == skipped:
-                depth += -1 if m["end"] else 1
-                if not depth:
-                    skipped = ""
-                    out.append(("", "/" + name))
+        if m["end"]:
+            place, before = opened.ended_by_end(name), region
+            if place >= 0:
+                back_to(opened.cut(place), name)
+            if region == before and region >= 0:
+                out[region].append(("", "/" + name))
             continue
-        if not m["end"] and name not in VOID and _is_skipped(name, m["rest"], article > 0):
-            skipped, depth = name, 1
-            out.append(("", name))
+        place = opened.ended_by_start(name)
+        if place >= 0:
+            ended = opened.stack[place][0]
+            back_to(opened.cut(place), ended)
+        if region >= 0:
+            out[region].append(("", name))
+        if name in VOID:
             continue
-        if name == "article":
-            article += -1 if m["end"] else 1
-        out.append(("", m["end"] + name))
-    if not skipped and at < len(page):
-        out.append((page[at:], ""))
-    return out
+        around = region
+        if region >= 0:
+            if _is_skipped(name, m["rest"], opened.last(["article"]) >= 0):
+                region = -1
+            elif name == "article":
+                if not _is_marked(m["rest"]):
+                    with_article.add(region)
+            elif name == "form" or (name not in ("html", "body", "main") and _is_marked(m["rest"])):
+                out.append([])
+                region = len(out) - 1
+        opened.start(name, around)
+    if region >= 0 and at < len(page):
+        out[region].append((page[at:], ""))
+    return [(items, i in with_article) for i, items in enumerate(out)]
 
 
 def border_counts(page: str) -> Counter:
@@ -98,7 +175,8 @@ def border_counts(page: str) -> Counter:
     counts: Counter = Counter()
     between: list[str] = []
     inside, last = 0, False
-    for text, tag in pieces(page):
+    found = regions(page)
+    for text, tag in next((items for items, has_article in found if has_article), found[0][0]):
         if tag:
             between.append(tag)
             inside += (tag == "article") - (tag == "/article")
@@ -109,9 +187,7 @@ def border_counts(page: str) -> Counter:
     return counts
 
 
-def main_text(page: str | None, costs: dict[str, float]) -> str:
-    """Blocks of the best stretch, separated by an empty line."""
-    items = pieces(page or "")
+def _best_stretch(items: list[tuple[str, str]], costs: dict[str, float]) -> tuple[float, list[tuple[str, str]]]:
     best, best_span, total, start = 0.0, (0, 0), 0.0, 0
     for i, (text, tag) in enumerate(items):
         total += -costs.get(tag, UNSEEN) if tag else len(text.split())
@@ -119,8 +195,21 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
             best, best_span = total, (start, i + 1)
         elif total <= 0:
             total, start = 0.0, i + 1
+    return best, items[slice(*best_span)]
+
+
+def main_text(page: str | None, costs: dict[str, float]) -> str:
+    """Blocks of the best stretch, separated by an empty line."""
+    (outside, article_outside), *marked = regions(page or "")
+    best, stretch = _best_stretch(outside, costs)
+    for items, has_article in marked:
+        score, inside = _best_stretch(items, costs)
+        if article_outside or not has_article:
+            score = (score - MARKED_WORDS) / MARKED_TIMES
+        if score > best:
+            best, stretch = score, inside
     blocks, block = [], []
-    for text, tag in items[slice(*best_span)]:
+    for text, tag in stretch:
         if not tag:
             block.append(text)
         elif tag == "br":

@@ -207,6 +207,22 @@ def test_main_text_leaves_surroundings_out():
     assert [main_text.main_text(p, costs) for p in (None, "", "<p></p>", "<!-- open", "<a b='")] == ["", "", "", "", "<a b='"]
 
 
+def test_main_text_within_marked_wrappers():
+    story = " ".join(sentences(14, 1, 80))
+    side = "<div class='sidebar'>Older posts</div><ol class=comments><li class=comment>Nice</ol>"
+    for inner in (f"<article><p>{story}</article>", f"<div><p>{story}</div>"):
+        for wrapper in ("div class='site-content has-sidebar'", "form id=page"):
+            page = f"<body><div>Site</div><{wrapper}>{inner}{side}</{wrapper.split()[0]}></body>"
+            assert main_text.main_text(page, {}) == story
+
+
+def test_main_text_after_elements_without_end_tags():
+    story = " ".join(sentences(15, 1, 80))
+    assert main_text.main_text(f"<p class=notice>We use cookies<p>{story}<p>End.", {}) == f"{story}\n\nEnd."
+    assert main_text.main_text(f"<ul><li class=ad>Buy <b>now</b><li>{story}</ul><p>End.", {}) == f"{story}\n\nEnd."
+    assert main_text.main_text(f"<section><div class=ad>Buy now</section><p>{story}", {}) == story
+
+
 def test_compression_model_tells_held_out_text_apart():
     good, bad = sentences(12, 200), [s.upper().replace(" ", "!! ") for s in sentences(13, 200)]
     score = compression_quality.fit(good[:150] + bad[:150], [1] * 150 + [0] * 150).scorer()
