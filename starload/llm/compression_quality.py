@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from starload.llm.frames import spare_name, table
 
-#: Labelled documents to fit on, and characters used of each of them.
-SAMPLE_ROWS, SAMPLE_CHARS = 8_000, 8_192
+#: Labelled documents to fit on, each with its whole text.
+SAMPLE_ROWS = 8_000
 DICTIONARY_BYTES, BLOCK_BYTES, LEVEL = 112_640, 2_048, 3
 
 
@@ -115,8 +115,7 @@ def fit_on_tables(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -
     among those that are not held out.  Null labels are left out."""
     usable = labels.where(F.col("quality").isin(0, 1) & ~F.coalesce(held_out(F.col("doc_id")), F.lit(True)))
     chosen = usable.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows)
-    text = F.substring(docs["text"], 1, SAMPLE_CHARS).alias("text")
-    sample = docs.select("doc_id", text).join(F.broadcast(chosen), "doc_id").toPandas().sort_values(["doc_id", "quality", "text"])
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toPandas().sort_values(["doc_id", "quality", "text"])
     return fit([t or "" for t in sample["text"]], [int(q) for q in sample["quality"]])
 
 

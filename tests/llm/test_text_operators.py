@@ -229,3 +229,12 @@ def test_compression_model_tells_held_out_text_apart():
     assert all(score(t) > 0.7 for t in good[150:]) and all(score(t) < 0.3 for t in bad[150:])
     assert 0 <= score(None) <= 1 and score("") == score(None)
     assert compression_quality.fit([], []).scorer()("text") == 0.5
+
+
+def test_compression_model_learns_from_whole_texts(spark):
+    # The texts only differ after 9,000 characters.
+    good, bad = sentences(16, 40), [s.upper().replace(" ", "!! ") for s in sentences(17, 40)]
+    docs = documents(spark, ["same line\n" * 900 + t for t in good + bad])
+    labels = docs.select("doc_id", (F.col("doc_id") < 40).cast("int").alias("quality"))
+    score = compression_quality.fit_on_tables(docs, labels).scorer()
+    assert score(good[0]) > 0.7 and score(bad[0]) < 0.3
