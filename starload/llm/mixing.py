@@ -57,6 +57,9 @@ def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
             taken[i] += max(0, more)
             left -= max(0, more) * int(lengths[i])
     if left > TABLE_WORDS:
+        # Spare documents are all longer than half of what is left: one fits at most.
+        fitting = [i for i in order if taken[i] < counts[i] and 0 < lengths[i] <= left]
+        taken[fitting[:1]] += 1
         return taken
     # by[s]: the item that first reached the sum s; -1 for none
     by = np.full(left + 1, -1, np.int64)

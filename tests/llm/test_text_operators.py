@@ -77,6 +77,11 @@ def test_mix_meets_budgets(spark):
     assert mixing.mixed(docs).count() == sum(r["copies"] for r in rows)
 
 
+def test_budget_takes_one_of_two_very_long_texts():
+    assert mixing.fit_counts(np.array([129_999, 130_000]), np.array([1, 1]), 150_000).tolist() == [0, 1]
+    assert mixing.fit_counts(np.array([129_999, 130_000]), np.array([1, 1]), 120_000).tolist() == [0, 0]
+
+
 def test_personal_data_equals_plain_patterns(spark):
     rng = random.Random(5)
     parts = ["a", "b.c", "@", "23", ".", " ", "-", "+", "4111111111111111", "+1 (555) 010-4567", "x@y.z", "10.0.0.1", "😀", "\n", "00255"]
