@@ -64,13 +64,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "ve
     Vectors that are null, empty, or hold a null or non-finite component take
     no part, nor do rows without an id; neither do vectors whose length is
     not the query's.  A repeated row is a candidate as often as it occurs.
+    A repeated query row is searched once and has one result; queries with one
+    id and different vectors share one ranking.
     """
 
     def ready(df: DataFrame) -> DataFrame:
         rows = df.select(df[id_col].cast("long").alias("id"), quantised(df[vector_col]).alias("v")).where("id is not null and v is not null")
         return rows.withColumn("size", F.size("v"))
 
-    entries, asked = stored(ready(vectors), "vectors"), stored(ready(queries), "queries")
+    entries, asked = stored(ready(vectors), "vectors"), stored(ready(queries).distinct(), "queries")
     shards = max(1, -(-entries.count() // (BLOCK_ROWS * SHARD_BLOCKS)))
     chunks = max(1, -(-asked.count() // CHUNK_QUERIES))
     place = F.pmod(F.xxhash64("id", "v"), F.lit(1 << 40))

@@ -201,6 +201,13 @@ def test_search_equals_brute_force(spark):
     assert vector_search.top_k(vectors.where("false"), vectors).count() == 0
 
 
+def test_repeated_query_has_one_result(spark):
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(30)], "vec_id long, embedding array<double>")
+    query = vectors.where("vec_id = 3")
+    found = vector_search.top_k(vectors, query.union(query), k=20).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == list(range(29, 9, -1))
+
+
 def test_main_text_leaves_surroundings_out():
     page = (
         "<html><head><title>T</title></head><body><header>Site <a>Home</a></header><div class='ad'>Buy now</div><article><h1>Head</h1>"
