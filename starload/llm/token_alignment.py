@@ -18,8 +18,8 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -35,42 +35,13 @@ from starload.llm.frames import stored, table
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 #: Words whose pieces a Python worker remembers, and the longest of them.
-WORDS_KEPT, LONGEST_KEPT = 300_000, 64
+WORDS_KEPT, LONGEST_KEPT = 600_000, 64
 #: Rows in a batch of results, which bounds a worker's memory.
 ROWS_RETURNED = 200
 
 _after_word = re.compile("(?<=[^ ]) ")
 
 
-class Pieces(dict):
-    """Ids of a sentencepiece model.  No piece spans the end of a word and the
-    space after it, so words are encoded one by one and remembered."""
-
-    def __init__(self, model: bytes):
-        super().__init__()
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        ids = range(self.model.get_piece_size())
-        names = map(self.model.id_to_piece, ids)
-        self.bytes = [bytes([int(n[3:5], 16)]) if self.model.is_byte(i) else n.replace(SPACE, " ").encode() for i, n in zip(ids, names)]
-        self[""] = (self.model.piece_to_id(SPACE),)  # the space after the last word
-        self.whole = any(SPACE in self.model.id_to_piece(i).lstrip(SPACE) for i in ids)
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = tuple(self.model.encode(word))
-        if len(word) <= LONGEST_KEPT:
-            if len(self) >= WORDS_KEPT:
-                space = self[""]
-                self.clear()
-                self[""] = space
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> list[int]:
-        if self.whole:
-            return self.model.encode(text)
-        return list(chain.from_iterable(map(self.__getitem__, _after_word.split(text))))
-
-
 def byte_level_encoding(description: str) -> tuple[tiktoken.Encoding, list[bytes]]:
     """The encoder of a byte-level BPE tokenizer file, and each id's bytes.
     Special tokens are left out: their strings are ordinary text."""
@@ -88,61 +59,80 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
     """Runs (i, j, n) of equal values in two rising arrays: ``a[i + k]`` equals
     ``b[j + k]`` for k below n, and no other values are equal."""
     ends_a, ends_b, size = a.tolist(), b.tolist(), a.itemsize
-    raw_a, raw_b = a.tobytes(), b.tobytes()
-
-    def equal(i: int, j: int, n: int) -> bool:
-        return i + n <= len(ends_a) and j + n <= len(ends_b) and raw_a[i * size : (i + n) * size] == raw_b[j * size : (j + n) * size]
-
+    # Different tails, so that no stretch is equal beyond the ends.
+    raw_a, raw_b = a.tobytes() + b"a" * size, b.tobytes() + b"b" * size
+    n_a, n_b = len(ends_a), len(ends_b)
     runs, i, j = [], 0, 0
-    while i < len(ends_a) and j < len(ends_b):
+    while i < n_a and j < n_b:
         if ends_a[i] < ends_b[j]:
             i += 1
         elif ends_a[i] > ends_b[j]:
             j += 1
         else:
-            n = step = 1
-            while equal(i + n, j + n, step):
-                n += step
+            at_a, at_b, step = (i + 1) * size, (j + 1) * size, size
+            while raw_a[at_a : at_a + step] == raw_b[at_b : at_b + step]:
+                at_a += step
+                at_b += step
                 step *= 2
-            while step > 1:
+            while step > size:
                 step //= 2
-                if equal(i + n, j + n, step):
-                    n += step
+                if raw_a[at_a : at_a + step] == raw_b[at_b : at_b + step]:
+                    at_a += step
+                    at_b += step
+            n = at_a // size - i
             runs.append((i, j, n))
             i, j = i + n, j + n
     return runs
 
 
-class Aligner:
-    """Both encoders, and the alignment of what they make of a text."""
+class Aligner(dict):
+    """Both encoders, and the alignment of what they make of a text.
+
+    Neither has tokens that go on over the space after a word, so words are
+    encoded one by one.  As a dict, it holds the words it has met with their
+    ids under both, as the bytes of 32-bit numbers; or null if an encoder does
+    not keep the word's own bytes.
+    """
 
     def __init__(self, description: str, model: bytes):
+        super().__init__()
         self.encoding, self.bytes_a = byte_level_encoding(description)
-        self.pieces = Pieces(model)
-        self.lengths_a = np.array([len(s) for s in self.bytes_a])
-        self.lengths_b = np.array([len(s) for s in self.pieces.bytes])
-        self.names = [str(i) for i in range(max(len(self.lengths_a), len(self.lengths_b)))]
+        self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
+        ids = range(self.model.get_piece_size())
+        names = [self.model.id_to_piece(i) for i in ids]
+        self.bytes_b = [bytes([int(n[3:5], 16)]) if self.model.is_byte(i) else n.replace(SPACE, " ").encode() for i, n in zip(ids, names)]
+        self.by_word = not any(SPACE in n.lstrip(SPACE) for n in names)
+        self.lengths_a, self.lengths_b = (np.array([len(s) for s in spelt]) for spelt in (self.bytes_a, self.bytes_b))
+        self.names = np.array([str(i) for i in range(max(len(self.bytes_a), len(self.bytes_b)))], object)
+
+    def __missing__(self, word: str) -> tuple[bytes, bytes] | None:
+        a = self.encoding.encode_ordinary(" " + word)
+        b = self.model.encode(word) if word else [self.model.piece_to_id(SPACE)]  # the space after the last word
+        spelt = (" " + word).encode()
+        same = b"".join([self.bytes_a[i] for i in a]) == spelt == b"".join([self.bytes_b[i] for i in b])
+        ids = (array("i", a).tobytes(), array("i", b).tobytes()) if same else None
+        if len(word) <= LONGEST_KEPT:
+            if len(self) >= WORDS_KEPT:
+                self.clear()
+            self[word] = ids
+        return ids
 
     def align(self, text: str | None) -> tuple[int, int, str, np.ndarray]:
         """(tokens of the first, tokens of the second, groups, links)."""
-        none = (0, 0, "", np.empty(0, np.int64))
-        if not text:
-            return none
-        a, b = self.encoding.encode_ordinary(" " + text), self.pieces.encode(text)
-        spelt = (" " + text).encode()
-        if b"".join(map(self.bytes_a.__getitem__, a)) != spelt or b"".join(map(self.pieces.bytes.__getitem__, b)) != spelt:
-            return none
-        ids_a, ids_b = np.array(a), np.array(b)
-        runs = common_ends(self.lengths_a[ids_a].cumsum(), self.lengths_b[ids_b].cumsum())
-        names_a, names_b = [self.names[i] for i in a], [self.names[i] for i in b]
+        words = [self[w] for w in (_after_word.split(text) if self.by_word else [text])] if text else [None]
+        if None in words:
+            return 0, 0, "", np.empty(0, np.int64)
+        a, b = (np.frombuffer(b"".join(ids), np.int32) for ids in zip(*words))
+        runs = common_ends(self.lengths_a[a].cumsum(), self.lengths_b[b].cumsum())
+        names_a, names_b = self.names[a].tolist(), self.names[b].tolist()
         groups, last_a, last_b = [], 0, 0
         for i, j, n in runs:
             groups.append(f"{','.join(names_a[last_a : i + 1])}|{','.join(names_b[last_b : j + 1])}")
-            groups += map("|".join, zip(names_a[i + 1 : i + n], names_b[j + 1 : j + n]))
             last_a, last_b = i + n, j + n
+            groups += [f"{x}|{y}" for x, y in zip(names_a[i + 1 : last_a], names_b[j + 1 : last_b])]
         starts_a, starts_b, sizes = np.array(runs).T
-        place = np.arange(sizes.sum()) - np.repeat(sizes.cumsum() - sizes, sizes)
-        links = ids_a[np.repeat(starts_a, sizes) + place] * len(self.lengths_b) + ids_b[np.repeat(starts_b, sizes) + place]
+        place = np.arange(len(groups)) - np.repeat(sizes.cumsum() - sizes, sizes)
+        links = a[np.repeat(starts_a, sizes) + place].astype(np.int64) * len(self.bytes_b) + b[np.repeat(starts_b, sizes) + place]
         return len(a), len(b), ";".join(groups), links
 
 
