@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -35,9 +36,9 @@ from pyspark.sql import functions as F
 from starload.llm.components import connected_components
 from starload.llm.frames import stored, table
 
-REGISTERS, BAND, MANTISSA_BITS = 96, 6, 10
+REGISTERS, BANDS, BAND, MANTISSA_BITS = 256, 32, 6, 10
 #: Estimates this far below the least similarity are over three standard errors off.
-ESTIMATE_MARGIN = 0.12
+ESTIMATE_MARGIN = 0.075
 #: Word hashes that a Python worker remembers, and shingles sketched at once.
 WORDS_KEPT, SHINGLES_AT_ONCE = 1_000_000, 1 << 16
 #: Sets that one task compares with a leader, and sketches that meet in one task.
@@ -46,8 +47,6 @@ COMPARED_AT_ONCE, MET_AT_ONCE = 500, 2_000
 _random = np.random.default_rng(1)
 _MASKS = _random.integers(0, 1 << 64, REGISTERS, np.uint64)
 _FACTORS = _random.integers(0, 1 << 64, REGISTERS, np.uint64) | np.uint64(1)
-#: The registers of each band: every register is in two of them.
-_BANDS = np.concatenate([_random.permutation(REGISTERS).reshape(-1, BAND) for _ in range(2)])
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -108,9 +107,9 @@ def sketches(sets: list[np.ndarray]) -> np.ndarray:
 
 def band_keys(registers: np.ndarray) -> np.ndarray:
     """One key per band and row of ``registers``."""
-    keys = np.broadcast_to(np.arange(len(_BANDS), dtype=np.uint64), (len(registers), len(_BANDS)))
+    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(registers), BANDS))
     for i in range(BAND):
-        keys = _mixed(keys + registers[:, _BANDS[:, i]] + np.uint64(1))
+        keys = _mixed(keys + registers[:, i * BANDS : (i + 1) * BANDS] + np.uint64(1))
     return keys.view(np.int64)
 
 
@@ -202,20 +201,38 @@ def led(met: DataFrame) -> DataFrame:
     return shared.groupBy("node").agg(F.max(F.struct("n", "lead"))["lead"].alias("a")).select("a", F.col("node").alias("b"))
 
 
-def _promising(rows: pd.DataFrame, cutoff: float) -> pd.DataFrame:
+def _promising(rows: pd.DataFrame, cutoff: float) -> Iterator[tuple[bytes, bytes]]:
     """Pairs of different groups whose registers agree often enough, the one of
-    the smaller group first.  Rows are of one block, or meet those of another."""
-    rows = rows.sort_values(["group_size", "root", "node"])
-    registers = np.frombuffer(b"".join(rows["registers"]), np.uint16).reshape(len(rows), REGISTERS)
+    the smaller group first.  Rows are of one block, or of two that meet."""
     group, block, node = pd.factorize(rows["root"])[0], rows["own"].to_numpy(), rows["node"].to_numpy()
+    order = np.lexsort((group, np.bincount(group)[group]))
+    group, block, node = group[order], block[order], node[order]
+    registers = np.frombuffer(b"".join(rows["registers"]), np.uint16).reshape(len(rows), REGISTERS)[order]
     several = block.min() != block.max()
-    found = []
     for i in range(len(rows) - 1):
-        later = np.flatnonzero((group[i + 1 :] != group[i]) & ((block[i + 1 :] != block[i]) | (not several))) + i + 1
-        if len(later):
-            near = later[np.count_nonzero(registers[later] == registers[i], axis=1) >= cutoff * REGISTERS]
-            found += [(node[i], b) for b in node[near]]
-    return pd.DataFrame(found, columns=["a", "b"])
+        later = group[i + 1 :] != group[i]
+        if several:
+            later &= block[i + 1 :] != block[i]
+        later = np.flatnonzero(later) + i + 1
+        for b in node[later[np.count_nonzero(registers[later] == registers[i], axis=1) >= cutoff * REGISTERS]]:
+            yield node[i], b
+
+
+def _promising_of_keys(batches: Iterator[pd.DataFrame], cutoff: float) -> Iterator[pd.DataFrame]:
+    """The same for rows sorted by the key and blocks that they meet in."""
+    rest = None
+    for rows in chain(batches, [None]):
+        if rest is not None:
+            rows = rest if rows is None else pd.concat([rest, rows], ignore_index=True)
+        elif rows is None:
+            return
+        meeting = rows[["key", "low", "high"]].to_numpy()
+        starts = [0, *(np.flatnonzero((meeting[1:] != meeting[:-1]).any(axis=1)) + 1).tolist()]
+        if rows is rest:
+            starts.append(len(rows))
+        found = set(chain.from_iterable(_promising(rows.iloc[i:j], cutoff) for i, j in zip(starts, starts[1:]) if i < j))
+        rest = rows.iloc[starts[-1] :]
+        yield pd.DataFrame(list(found), columns=["a", "b"])
 
 
 def between_groups(met: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -226,16 +243,15 @@ def between_groups(met: DataFrame, groups: DataFrame, sets: DataFrame, percent:
     """
     cutoff = percent / 100 - ESTIMATE_MARGIN
     rooted = met.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    sizes = rooted.select("node", "root").distinct().groupBy("root").agg(F.count("*").alias("group_size"))
     mixed = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    rows = rooted.join(mixed.select("key"), "key").join(sizes, "root").join(sets.select("node", "registers"), "node")
+    rows = rooted.join(mixed.select("key"), "key").join(sets.select("node", "registers"), "node")
     blocks = F.ceil(F.col("size") / MET_AT_ONCE).cast("int")
     rows = rows.withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    rows = rows.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-    columns = ["key", "low", "high", "own", "root", "group_size", "node", "registers"]
-    found = rows.select(columns).groupBy("key", "low", "high").applyInPandas(lambda r: _promising(r, cutoff), "a binary, b binary")
-    return found.distinct()
+    meeting = {"low": F.least("own", "other"), "high": F.greatest("own", "other")}
+    rows = rows.withColumns(meeting).select("key", "low", "high", "own", "root", "node", "registers")
+    dealt = rows.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+    return dealt.mapInPandas(lambda batches: _promising_of_keys(batches, cutoff), "a binary, b binary").distinct()
 
 
 def _rooted(docs: DataFrame, rows: DataFrame, text_col: str, words: int, percent: int) -> DataFrame:
@@ -248,9 +264,10 @@ def _rooted(docs: DataFrame, rows: DataFrame, text_col: str, words: int, percent
     # One row per text before the join, however often it is repeated.
     texts = docs.select(_content(text_col).alias("content"), F.col(text_col).alias("text")).dropDuplicates(["content"])
     near = stored(near.join(texts, "content").drop("content"), "near-sets")
-    links = stored(confirmed(led(met), near, words, percent), "links")
+    links = stored(confirmed(stored(led(met), "led"), near, words, percent), "links")
     groups = connected_components(links)
-    more = stored(confirmed(between_groups(met, groups, near, percent), near, words, percent), "links")
+    promising = stored(between_groups(met, groups, near, percent), "promising")
+    more = stored(confirmed(promising, near, words, percent), "links")
     return connected_components(links.union(more)) if more.limit(1).count() else groups
 
 
