@@ -19,9 +19,9 @@ from starload.operators.conform import conform
 from starload.plans import retail
 from starload.plans.replay import feed_snapshot, snapshot_dates
 from starload.session import empty_frame, new_run_dir
-from starload.sources.csv import csv_lines, export_csv, landing_path, parse_landed_lines, publish, read_csv_typed
+from starload.sources.csv import csv_lines, export_csv, landing_path, parse_landed_lines, publish, read_csv_typed, split_parsed
 from starload.sources.jdbc import extract_sliced, slice_bounds
-from starload.sources.tables import StagingTable, read_table
+from starload.sources.tables import StagingTable, read_or_empty, read_table
 from starload.spec import FeedSpec
 
 log = logging.getLogger("starload")
@@ -141,17 +141,21 @@ def landing_publish(spark, source_dir):
     return landed.select("CHANNEL_ID", "CHANNEL_DESC")
 
 
-def csv_ingest_parts(spark, source_dir):
-    """(good sales rows, quarantined lines) parsed from the landed files."""
-    lines = read_table(spark, source_dir, "landing_files")
-    sales = lines.where(F.col("FILE_NAME").startswith("v_sales_txn_day/"))
-    return parse_landed_lines(sales, retail.SALES)
+def ingest_landed(lines: DataFrame, feed: FeedSpec, run_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parse one feed's landed lines (FILE_NAME, LINE_NO, LINE) once and store
+    the result under ``run_dir``.  Returns (typed rows, quarantined lines with
+    their text and the reason), which both stay there."""
+    own = lines.where(F.col("FILE_NAME").startswith(f"{feed.landing_name}/"))
+    parsed = parse_landed_lines(own, feed).withColumn("QUARANTINED", F.col("REASON").isNotNull())
+    parsed.write.partitionBy("QUARANTINED").parquet(f"{run_dir}/{feed.landing_name}")
+    ddl = ", ".join(f"{n} {t}" for n, t in parsed.dtypes)
+    return split_parsed(read_or_empty(lines.sparkSession, f"{run_dir}/{feed.landing_name}", ddl).drop("QUARANTINED"))
 
 
 def csv_ingest(spark, source_dir):
     """Landed sales CSV lines parsed by position into typed staging rows;
-    lines that break the schema go to a quarantine with their text."""
-    good, bad = csv_ingest_parts(spark, source_dir)
+    lines that break the schema are stored beside them with their text."""
+    good, _ = ingest_landed(read_table(spark, source_dir, "landing_files"), retail.SALES, new_run_dir(spark, "landed"))
     return good
 
 

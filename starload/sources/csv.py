@@ -13,7 +13,8 @@ writes one file, brings the header with it.
 
 Reading binds fields by position to text columns and casts them with the
 tolerant rules of the landing format: integers accept integral decimals
-(``1.0``), booleans accept ``1``/``0``, an empty field is NULL.  A value
+(``1.0``), booleans accept ``1``/``0``, an empty field is NULL and a quoted
+empty one is empty text.  A value
 that does not parse makes its line bad; bad lines are kept apart with their
 text, never dropped silently.
 """
@@ -29,6 +30,9 @@ from starload.spec import FeedSpec
 
 # The low bits of monotonically_increasing_id: the row's place in its task.
 _PLACE = (1 << 33) - 1
+# Stands for quoted empty text between the CSV reader and the cast.  Unicode
+# keeps this code point free for internal use, so no text holds it.
+_EMPTY = "\uFDD0"
 
 
 def _fmt_timestamp(c: Column) -> Column:
@@ -88,18 +92,20 @@ def read_text_fields(spark: SparkSession, path: str, n_fields: int) -> DataFrame
     """Headed CSV files read as text columns ``_c0.._c{n-1}`` (by position).
     Quoted text may hold line breaks, so each file is read by one task."""
     schema = ", ".join(f"_c{i} string" for i in range(n_fields))
-    return (
+    read = (
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("lineSep", "\n")
         .option("quote", '"')
         .option("escape", '"')
+        .option("emptyValue", _EMPTY)
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .schema(schema)
         .csv(path)
     )
+    return read.select(*[F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)).alias(c) for c in read.columns])
 
 
 # Numbers as the source spells them: no type suffix such as 1.5d, and only
@@ -181,17 +187,17 @@ def split_csv_line(line: Column) -> tuple[Column, Column]:
 
 def unquote(f: Column) -> Column:
     """Field text: quotes removed and doubled quotes undone; empty is NULL."""
-    inner = F.regexp_replace(F.regexp_extract(f, '^"(.*)"$', 1), '""', '"')
+    inner = F.regexp_replace(F.regexp_extract(f, '(?s)^"(.*)"$', 1), '""', '"')
     return F.when(f.startswith('"'), inner).when(f == "", F.lit(None)).otherwise(f)
 
 
-def parse_landed_lines(lines: DataFrame, feed: FeedSpec) -> tuple[DataFrame, DataFrame]:
+def parse_landed_lines(lines: DataFrame, feed: FeedSpec) -> DataFrame:
     """Parse landed CSV lines (FILE_NAME, LINE_NO, LINE) of one feed.
 
     Line 1 of each file (the header) and blank lines are skipped; a
     trailing carriage return and a leading byte-order mark are ignored.
-    Returns (good rows with FILE_NAME, LINE_NO and typed columns,
-    quarantined lines with FILE_NAME, LINE_NO, LINE and REASON).
+    Returns FILE_NAME, LINE_NO, the typed columns, and for lines that break the
+    schema a REASON and the LINE itself; ``split_parsed`` tells them apart.
     """
     n = len(feed.columns)
     clean = F.regexp_replace(F.regexp_replace(F.col("LINE"), "\\r$", ""), "^\\uFEFF", "")
@@ -207,7 +213,11 @@ def parse_landed_lines(lines: DataFrame, feed: FeedSpec) -> tuple[DataFrame, Dat
         .when(~F.col("_count_ok"), F.lit(f"field count is not {n}"))
         .when(F.col("_bad"), F.lit("value does not fit the schema"))
     )
-    typed = typed.withColumn("REASON", reason)
-    good = typed.where(F.col("REASON").isNull()).select("FILE_NAME", "LINE_NO", *feed.names)
-    bad = typed.where(F.col("REASON").isNotNull()).select("FILE_NAME", "LINE_NO", "LINE", "REASON")
+    return typed.select("FILE_NAME", "LINE_NO", *feed.names, reason.alias("REASON"), F.when(reason.isNotNull(), F.col("LINE")).alias("LINE"))
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(good rows, quarantined lines with their reason) of parsed lines."""
+    good = parsed.where("REASON IS NULL").drop("REASON", "LINE")
+    bad = parsed.where("REASON IS NOT NULL").select("FILE_NAME", "LINE_NO", "LINE", "REASON")
     return good, bad

@@ -4,7 +4,8 @@ import datetime as dt
 
 import pytest
 
-from starload.sources.csv import csv_lines, export_csv, parse_landed_lines, read_csv_typed
+from starload.plans.ingest import ingest_landed
+from starload.sources.csv import csv_lines, export_csv, parse_landed_lines, read_csv_typed, split_parsed
 from starload.sources.tables import read_or_empty
 from starload.spec import FeedSpec
 
@@ -63,7 +64,7 @@ def test_landed_lines(spark):
         ("f/a.csv", 10, "6,z,1,2025-06-01 10:00:00,3,-1.5"),
     ]
     df = spark.createDataFrame(lines, "FILE_NAME string, LINE_NO long, LINE string")
-    good, bad = parse_landed_lines(df, FEED)
+    good, bad = split_parsed(parse_landed_lines(df, FEED))
     got = {r.LINE_NO: r for r in good.collect()}
     assert sorted(got) == [2, 3, 8, 10]
     assert got[2].NAME == "a, b" and got[2].FLAG is True and got[2].QTY == 1
@@ -80,7 +81,8 @@ def test_landed_lines_with_long_fields_and_odd_numbers(spark):
         ("f/a.csv", 4, "1,y,1,2025-06-01 10:00:00,3.5d,1"),
         ("f/a.csv", 5, "1.0,y,1,2025-06-01 10:00:00,3.5,1"),
     ]
-    good, bad = parse_landed_lines(spark.createDataFrame(lines, "FILE_NAME string, LINE_NO long, LINE string"), FEED)
+    df = spark.createDataFrame(lines, "FILE_NAME string, LINE_NO long, LINE string")
+    good, bad = split_parsed(parse_landed_lines(df, FEED))
     assert [r.LINE_NO for r in good.collect()] == [5]
     assert sorted(r.LINE_NO for r in bad.collect()) == [2, 3, 4]
 
@@ -94,9 +96,22 @@ def test_unreadable_table_is_not_an_empty_one(spark, tmp_path):
 
 
 def test_dump_keeps_line_breaks(spark, tmp_path):
-    rows = [(1, "two\nlines"), (2, 'a "b", c'), (3, None), (4, " blank ")]
+    rows = [
+        (1, "two\nlines"), (2, 'a "b", c'), (3, None), (4, " blank "), (5, ""), (6, "a\rb, c"), (7, "end\r"), (8, '"'), (9, '""'),
+        (10, "a\u2028b, c"), (11, "\u2028"), (12, "\u0085"),
+    ]
     feed = FeedSpec("t", ("ID", "NAME"), (("ID", "bigint"), ("NAME", "string")))
     df = spark.createDataFrame(rows, "ID long, NAME string").repartition(2)
     path = export_csv(df, str(tmp_path / "dump"), feed.header)
     assert all(p.read_text().startswith("ID,NAME\n") for p in (tmp_path / "dump").glob("part-*"))
     assert sorted(tuple(r) for r in read_csv_typed(spark, path, feed).select("ID", "NAME").collect()) == rows
+
+
+def test_landed_lines_keep_empty_text_and_unusual_breaks(spark, tmp_path):
+    feed = FeedSpec("V_T", ("ID", "NAME"), (("ID", "bigint"), ("NAME", "string")))
+    texts = {2: "", 3: None, 4: "a\rb", 5: "a\u2028b", 6: 'say "x"', 7: "\x85"}
+    lines = [("v_t/a.csv", n, f"{n}," + ("" if t is None else '"' + t.replace('"', '""') + '"')) for n, t in texts.items()]
+    lines += [("v_t/a.csv", 1, "ID,NAME"), ("v_t/a.csv", 8, "x,y"), ("other/a.csv", 2, "1,2")]
+    good, bad = ingest_landed(spark.createDataFrame(lines, "FILE_NAME string, LINE_NO long, LINE string"), feed, str(tmp_path))
+    assert {r.LINE_NO: r.NAME for r in good.collect()} == texts
+    assert [tuple(r) for r in bad.collect()] == [("v_t/a.csv", 8, "x,y", "value does not fit the schema")]

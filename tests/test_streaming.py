@@ -84,13 +84,14 @@ def test_stream_restart(spark, tmp_path):
 
 
 def test_landing_stream_matches_batch(spark, data_root, tmp_path):
-    from starload.plans.ingest import csv_ingest_parts
+    from starload.plans.ingest import ingest_landed
 
     src = f"{data_root}/odd"
     schema = spark.read.parquet(f"{src}/landing_files.parquet").schema
     stream = spark.readStream.schema(schema).option("pathGlobFilter", "landing_files.parquet").parquet(src)
     good, bad = run_landing_stream(spark, stream, str(tmp_path / "run"), retail.SALES)
-    bgood, bbad = csv_ingest_parts(spark, src)
+    lines = spark.read.parquet(f"{src}/landing_files.parquet")
+    bgood, bbad = ingest_landed(lines, retail.SALES, str(tmp_path / "batch"))
     assert good.exceptAll(bgood).count() == 0 and bgood.exceptAll(good).count() == 0
     assert bad.select("FILE_NAME", "LINE_NO").exceptAll(bbad.select("FILE_NAME", "LINE_NO")).count() == 0
     assert bad.count() == bbad.count() and bad.where(F.col("REASON").isNull()).count() == 0
