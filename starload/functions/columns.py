@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Open-ended end time stamped on every live dimension row.
@@ -95,3 +95,17 @@ def flag_value(flag: str, closed: bool) -> Column:
 def yes_no(c: Column) -> Column:
     """'Y' for true, 'N' for false, NULL for NULL."""
     return F.when(c, F.lit("Y")).when(~c, F.lit("N"))
+
+
+def row_json(df: DataFrame) -> Column:
+    """The columns of ``df`` as a JSON object; timestamps as
+    ``yyyy-MM-dd HH:mm:ss.SSSSSS`` and NULL kept as JSON null."""
+    cols = []
+    for n, t in df.dtypes:
+        c = F.col(n)
+        if t.startswith("timestamp"):
+            c = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        elif t == "date":
+            c = F.date_format(c, "yyyy-MM-dd")
+        cols.append(c.alias(n))
+    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})

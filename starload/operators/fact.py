@@ -17,6 +17,8 @@ from starload.functions.columns import changed, day_key
 from starload.operators.keys import global_rank
 from starload.operators.merge import accept_snapshot
 from starload.plans.retail import DWH_SALES_TXN_MASTER, SALES_TRACKED
+from starload.session import materialize, new_run_dir
+from starload.sources.versions import CHANGE
 
 PAIR = ["TXN_ID", "ITEM_ID"]
 
@@ -33,32 +35,44 @@ def _lookup_loc_key(lines: DataFrame, locations: DataFrame) -> DataFrame:
     return j.withColumn("LOC_KEY", F.col("_d_key")).drop("_d_loc", "_d_key")
 
 
-def upsert_fact_safe(target: DataFrame, source: DataFrame, locations: DataFrame, buckets: int | None = None):
-    """One corrected fact load.  Returns (next fact, quarantined lines)."""
+def fact_changes(target: DataFrame, source: DataFrame, locations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One corrected fact load.  Returns (changed and new lines with their
+    ``CHANGE_TYPE``, quarantined lines).
+
+    The fact is read once, for the lines of the snapshot's transactions.  They
+    are few beside it, so they are stored and serve both to find earlier
+    versions of a line and the keys of known transactions.
+    """
     layout = list(DWH_SALES_TXN_MASTER.layout)
     accepted, quarantined = accept_snapshot(source, PAIR)
+    # Day and location keys follow from the line itself.
+    lines = _lookup_loc_key(accepted.withColumn("DAY_KEY", day_key(F.col("TXN_DT"))), locations)
+    spark = target.sparkSession
+    lines = materialize(lines, new_run_dir(spark, "lines"))
+    known = materialize(target.join(lines.select("TXN_ID").distinct(), "TXN_ID", "left_semi"), new_run_dir(spark, "known-lines"))
     tops = target.agg(
         F.coalesce(F.max("TXN_KEY"), F.lit(0)).alias("t"),
         F.coalesce(F.max("TXN_LINE_ITEM_KEY"), F.lit(0)).alias("l"),
     ).collect()[0]
 
-    # Day and location keys follow from the line itself, so they are found
-    # once, on the snapshot's side.
-    lines = _lookup_loc_key(accepted.withColumn("DAY_KEY", day_key(F.col("TXN_DT"))), locations)
-    taken = [*SALES_TRACKED, "DAY_KEY", "LOC_KEY"]
-    j = target.join(lines.select(*PAIR, F.struct(*taken).alias("_new")), PAIR, "left")
-    chg = F.col("_new").isNotNull() & changed(
-        {c: F.col(c) for c in SALES_TRACKED}, {c: F.col("_new")[c] for c in SALES_TRACKED}, null_safe=True
-    )
-    kept = j.select(*[F.when(chg, F.col("_new")[c]).otherwise(F.col(c)).alias(c) if c in taken else F.col(c) for c in layout])
+    keys = ["TXN_KEY", "TXN_LINE_ITEM_KEY"]
+    old = known.select(*PAIR, *keys, F.struct(*SALES_TRACKED).alias("_old"))
+    matched = lines.join(old, PAIR, "left")
+    moved = changed({c: F.col("_old")[c] for c in SALES_TRACKED}, {c: F.col(c) for c in SALES_TRACKED}, null_safe=True)
+    updated = matched.where(F.col("_old").isNotNull() & moved).select(*layout, F.lit("U").alias(CHANGE))
 
-    new = lines.join(target.select(*PAIR), PAIR, "left_anti")
-    known = target.groupBy("TXN_ID").agg(F.min("TXN_KEY").alias("_known"))
-    new = new.join(known, "TXN_ID", "left")
-    fresh_txn = new.where(F.col("_known").isNull()).select("TXN_ID").distinct()
-    fresh_txn = global_rank(fresh_txn, "TXN_ID", out="_tr", dense=True, buckets=buckets)
-    new = new.join(fresh_txn, "TXN_ID", "left")
+    new = matched.where("_old IS NULL").drop("_old", *keys)
+    new = new.join(known.groupBy("TXN_ID").agg(F.min("TXN_KEY").alias("_known")), "TXN_ID", "left")
+    fresh = global_rank(new.where("_known IS NULL").select("TXN_ID").distinct(), "TXN_ID", out="_tr", dense=True)
+    new = new.join(fresh, "TXN_ID", "left")
     new = new.withColumn("TXN_KEY", F.coalesce(F.col("_known"), F.lit(int(tops["t"])) + F.col("_tr")).cast("bigint"))
-    new = global_rank(new, PAIR, out="_lr", dense=False, buckets=buckets)
+    new = global_rank(new, PAIR, out="_lr", dense=False)
     new = new.withColumn("TXN_LINE_ITEM_KEY", (F.lit(int(tops["l"])) + F.col("_lr")).cast("bigint"))
-    return kept.unionByName(new.select(*layout)), quarantined
+    return updated.unionByName(new.select(*layout, F.lit("I").alias(CHANGE))), quarantined
+
+
+def upsert_fact_safe(target: DataFrame, source: DataFrame, locations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(next fact, quarantined lines) of the corrected load."""
+    changes, quarantined = fact_changes(target, source, locations)
+    old = target.join(changes.where(f"{CHANGE} = 'U'").select("TXN_LINE_ITEM_KEY"), "TXN_LINE_ITEM_KEY", "left_anti")
+    return old.unionByName(changes.drop(CHANGE)), quarantined

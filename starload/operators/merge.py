@@ -25,6 +25,9 @@ equi-join after a fan-out bounded by the number of NULL patterns present.
 When exactly one match changed, that snapshot row is recovered from
 per-group min/max values of a column where it must differ, again with
 many-to-one joins only.  No step pairs rows within a group.
+
+Most ids have a single snapshot row.  Their target rows meet it in one plain
+join and are compared directly; only the other ids are counted as above.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.columns import (
@@ -44,8 +47,9 @@ from starload.functions.columns import (
     open_end,
 )
 from starload.operators.keys import assign_keys, global_rank, key_base
-from starload.spec import Policy, TableSpec
 from starload.session import empty_frame
+from starload.sources.versions import CHANGE
+from starload.spec import Policy, TableSpec
 
 MK = "_mk"
 
@@ -58,7 +62,7 @@ class EmptySnapshot(RuntimeError):
     """Raised when a corrected load receives an empty snapshot."""
 
 
-def match_key(df: DataFrame, spec: TableSpec) -> Column:
+def match_key(df: DataFrame | None, spec: TableSpec) -> Column:
     if spec.concat_match:
         a, b = spec.match_on
         return concat_key(F.col(a), F.col(b))
@@ -221,11 +225,18 @@ def _annotate(target: DataFrame, counts: DataFrame, spec: TableSpec) -> DataFram
 
 @dataclass
 class MergeResult:
-    table: DataFrame
+    """``changes`` holds the table's rows with ``CHANGE_TYPE``: I for inserted,
+    U for updated, C for closed, and NULL for rows left as they were."""
+
+    changes: DataFrame
     aborted: bool
     n_ambiguous: int
     cached: list
 
+    @property
+    def table(self) -> DataFrame:
+        return self.changes.drop(CHANGE)
+
 
 def ambiguous_rows(target: DataFrame, counts: DataFrame, spec: TableSpec) -> DataFrame:
     """Target rows that two or more changed snapshot rows would update."""
@@ -250,20 +261,38 @@ def merge_snapshot(
     target, so merge and close succeed or fail together.
     """
     stats = stats or snapshot_stats(source, spec)
-    counts = changed_match_counts(target, source, spec, stats, target_patterns).persist(StorageLevel.MEMORY_AND_DISK)
-    n_amb = counts.where(F.col("_n_changed") >= 2).count()
-    if n_amb:
-        counts.unpersist()
-        return MergeResult(target, True, n_amb, [])
+    carry = list(dict.fromkeys([*spec.tracked, *spec.update_columns]))
+    keyed = source.withColumn(MK, match_key(source, spec)).where(F.col(MK).isNotNull())
+    ids = keyed.groupBy(MK).agg(F.count(F.lit(1)).alias("_ng"), F.min(F.struct(*carry)).alias("_one"))
+    ids = ids.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = [ids]
+    several = ids.where("_ng > 1").select(MK)
+    tm = target.withColumn(MK, match_key(target, spec))
+    ann = tm.join(ids, MK, "left")
+    single = F.col("_ng") == 1
+    upd = single & changed({c: F.col(c) for c in spec.tracked}, {c: F.col("_one")[c] for c in spec.tracked}, null_safe=False)
+    new = {c: F.col("_one")[c] for c in spec.update_columns}
+    if several.limit(1).count():
+        counts = changed_match_counts(
+            tm.join(several, MK, "left_semi").drop(MK), keyed.join(several, MK, "left_semi").drop(MK), spec, stats, target_patterns
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(counts)
+        n_amb = counts.where(F.col("_n_changed") >= 2).count()
+        if n_amb:
+            for c in cached:
+                c.unpersist()
+            return MergeResult(target.withColumn(CHANGE, F.lit(None).cast("string")), True, n_amb, [])
+        hits = counts.where("_n_changed = 1").select(*[F.col(c).alias(f"_r_{c}") for c in [MK, *spec.tracked]], F.struct(*[F.col(f"_new_{c}").alias(c) for c in carry]).alias("_of_several"))
+        ann = ann.join(hits, [ann[MK] == hits[f"_r_{MK}"]] + [ann[c].eqNullSafe(hits[f"_r_{c}"]) for c in spec.tracked], "left")
+        upd = F.coalesce(upd, F.lit(False)) | F.col("_of_several").isNotNull()
+        new = {c: F.when(single, v).otherwise(F.col("_of_several")[c]) for c, v in new.items()}
+    ann = ann.withColumn("_upd", F.coalesce(upd, F.lit(False)))
 
     ts = as_of_literal(as_of)
-    ann = _annotate(target, counts, spec)
-    upd = F.col("_n_changed") == 1
-    cols = {}
-    for c in target.columns:
-        cols[c] = F.col(c)
+    upd, closing = F.col("_upd"), F.lit(False)
+    cols = {c: F.col(c) for c in target.columns}
     for c in spec.update_columns:
-        cols[c] = F.when(upd, F.col(f"_new_{c}")).otherwise(F.col(c))
+        cols[c] = F.when(upd, new[c]).otherwise(F.col(c))
     if spec.audit:
         cols["REC_START_TS"] = F.when(upd, ts).otherwise(F.col("REC_START_TS"))
         cols["REC_END_TS"] = F.when(upd, open_end()).otherwise(F.col("REC_END_TS"))
@@ -273,13 +302,33 @@ def merge_snapshot(
             closing = _not_in(F.col(MK), F.col("_ng").isNotNull(), stats)
             cols["REC_CLOSE_FLG"] = F.when(closing, flag_value(spec.flag, True)).otherwise(cols["REC_CLOSE_FLG"])
             cols["REC_END_TS"] = F.when(closing, ts).otherwise(cols["REC_END_TS"])
-    kept = ann.select(*[cols[c].alias(c) for c in target.columns])
+    mark = F.when(closing, "C").when(upd, "U")
+    kept = ann.select(*[cols[c].alias(c) for c in spec.layout], mark.alias(CHANGE))
 
     inserted = new_rows(target, source, spec)
     inserted = assign_keys(inserted, spec.keys, stats.bases, buckets=buckets)
-    inserted = _stamp_new(inserted, spec, ts)
-    table = kept.select(*spec.layout).unionByName(inserted.select(*spec.layout))
-    return MergeResult(table, False, 0, [counts])
+    inserted = _stamp_new(inserted, spec, ts).select(*spec.layout, F.lit("I").alias(CHANGE))
+    return MergeResult(kept.unionByName(inserted), False, 0, cached)
+
+
+def merge_touched(target: DataFrame, source: DataFrame, spec: TableSpec, as_of, stats: SnapshotStats | None = None) -> MergeResult:
+    """The same merge for a table that never closes rows, giving only the rows
+    that a load has to write: new ones, and all rows of ids with a change.
+
+    Rows whose id is not in the snapshot stay as they are, so the table is
+    read once and only its rows with the snapshot's ids are moved.
+    """
+    ids = source.select(match_key(source, spec).alias(MK)).where(F.col(MK).isNotNull()).distinct()
+    touched = target.withColumn(MK, match_key(target, spec)).join(ids, MK, "left_semi").drop(MK)
+    touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
+    res = merge_snapshot(touched, source, spec, as_of, close=False, stats=stats)
+    if res.aborted:
+        touched.unpersist()
+        return res
+    rows = res.changes
+    moved = F.max(F.when(F.col(CHANGE) == "U", F.lit(True))).over(Window.partitionBy(match_key(rows, spec)))
+    old = rows.where(f"{CHANGE} IS DISTINCT FROM 'I'").withColumn("_moved", moved).where("_moved").drop("_moved").withColumn(CHANGE, F.lit("U"))
+    return MergeResult(old.unionByName(rows.where(f"{CHANGE} = 'I'")), False, 0, [*res.cached, touched])
 
 
 def _not_in(id_col: Column, present: Column, stats: SnapshotStats) -> Column:
@@ -361,7 +410,7 @@ def accept_snapshot(source: DataFrame, key_cols: list[str]) -> tuple[DataFrame,
     return accepted, quarantined
 
 
-def sync_safe(
+def sync_changes(
     target: DataFrame,
     source: DataFrame,
     spec: TableSpec,
@@ -377,7 +426,8 @@ def sync_safe(
     changes null-safely, reopens matched closed rows, keys new rows from the
     target's largest key plus a dense rank over ``rank_cols``, and closes
     only open rows whose key left the snapshot.  Quarantined keys change
-    nothing.  Returns (next table, quarantined rows).
+    nothing.  Returns (table rows with ``CHANGE_TYPE``, quarantined rows);
+    the type is NULL for rows that the load leaves as they were.
     """
     n_src = source.count()
     if n_src == 0 and not policy.allow_empty:
@@ -414,14 +464,20 @@ def sync_safe(
     cols["REC_CLOSE_FLG"] = (
         F.when(reopen, flag_value(spec.flag, False)).when(closing, flag_value(spec.flag, True)).otherwise(F.col("REC_CLOSE_FLG"))
     )
-    kept = j.select(*[cols[c].alias(c) for c in target.columns])
+    mark = F.when(restamp, "U").when(closing, "C")
+    kept = j.select(*[cols[c].alias(c) for c in spec.layout], mark.alias(CHANGE))
 
     new = accepted.join(target.select(*key_cols), key_cols, "left_anti")
     new = global_rank(new, rank_cols, out="_dr", dense=True, buckets=buckets)
     new = new.withColumn(key_name, (F.lit(int(top)) + F.col("_dr")).cast("bigint")).drop("_dr")
-    new = audit_stamp(new, ts, spec.flag)
-    table = kept.select(*spec.layout).unionByName(new.select(*spec.layout))
-    return table, quarantined
+    new = audit_stamp(new, ts, spec.flag).select(*spec.layout, F.lit("I").alias(CHANGE))
+    return kept.unionByName(new), quarantined
+
+
+def sync_safe(target: DataFrame, source: DataFrame, spec: TableSpec, as_of, key_cols, rank_cols, policy: Policy = Policy.safe()):
+    """(next table, quarantined rows) of the corrected load."""
+    rows, quarantined = sync_changes(target, source, spec, as_of, key_cols, rank_cols, policy)
+    return rows.drop(CHANGE), quarantined
 
 
 def changed(old, new, null_safe):

@@ -7,10 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.columns import text_too_long
+from starload.functions.columns import row_json, text_too_long
 from starload.operators.conform import sales_work_casts
 from starload.plans.profiling import DEFAULT_TEXT_LIMIT, FEED_IDS, TEXT_LIMITS
-from starload.plans.warehouse import row_json
 from starload.session import new_run_dir
 from starload.sources.tables import read_table
 

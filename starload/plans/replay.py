@@ -1,8 +1,8 @@
 """Folding daily full snapshots into a table, one snapshot at a time.
 
-Each snapshot's result is written under the run folder and read back before
-the next one is applied, so every step starts from a short plan and a lost
-executor never recomputes earlier days.  A per-table progress marker
+Each snapshot's changes are written under the run folder and the table is read
+back before the next one is applied, so every step starts from a short plan and
+a lost executor never recomputes earlier days.  A per-table progress marker
 records the last completed snapshot; a restarted run skips everything up to
 it, so rerunning or resuming ends in the same table as a full replay.
 """
@@ -12,14 +12,17 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators.conform import conform, sales_work_casts, staging, too_long_any
-from starload.operators.merge import empty_table, merge_snapshot, snapshot_stats, sync_safe
+from starload.functions.columns import row_json
+from starload.operators.merge import match_key, merge_snapshot, merge_touched, snapshot_stats, sync_changes
 from starload.sources.tables import is_missing
+from starload.sources.versions import CHANGE, current_rows, write_changes
 from starload.spec import FeedSpec, Policy, TableSpec
 
 log = logging.getLogger("starload")
@@ -52,6 +55,45 @@ def load_source(snapshot: DataFrame, feed: FeedSpec, spec: TableSpec) -> DataFra
     return src
 
 
+def closes_rows(spec: TableSpec) -> bool:
+    """Whether a load of the table may close or restamp rows that its
+    snapshot does not hold."""
+    return spec.audit and spec.close_missing
+
+
+def table_state(spark: SparkSession, state: str, spec: TableSpec, policy: Policy) -> DataFrame:
+    """The stored table, empty if ``state`` is.  Corrected loads replace rows by
+    their surrogate key, which is unique; legacy ones by the match key."""
+    return current_rows(spark, state, spec.schema_ddl(), _replaced_by(spark, spec, policy))
+
+
+def _replaced_by(spark: SparkSession, spec: TableSpec, policy: Policy):
+    if policy.reject_bad_keys:
+        return F.col("TXN_LINE_ITEM_KEY" if not spec.audit else spec.keys[0].name)
+    return match_key(None, spec)
+
+
+def store_load(spark: SparkSession, changes: DataFrame, state: str, path: str, spec: TableSpec, policy: Policy) -> str:
+    """Write one load's result (rows with ``CHANGE_TYPE``) at ``path``; returns
+    the table's new state.
+
+    Only inserted and changed rows are written, except for legacy loads that
+    close rows: they restamp all closed rows each day and give keys that may
+    collide, so they write the table whole.
+    """
+    if not policy.reject_bad_keys and closes_rows(spec):
+        changes.drop(CHANGE).write.mode("overwrite").parquet(path)
+        return path
+    return write_changes(spark, changes.where(F.col(CHANGE).isNotNull()), state, path, spec.schema_ddl(), _replaced_by(spark, spec, policy))
+
+
+def keep_refused(refused: DataFrame, keys: list[str], path: str) -> None:
+    """Write the rows that a corrected load refused, with the reason."""
+    no_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    reason = F.when(no_key, "NULL_KEY").otherwise("CONFLICT")
+    refused.select(reason.alias("REASON"), row_json(refused).alias("ROW_JSON")).write.mode("overwrite").parquet(path)
+
+
 class Progress:
     """The snapshots a table has finished, kept beside its states.
 
@@ -64,8 +106,8 @@ class Progress:
         self.path = f"{run_dir}/{table}/_progress"
 
     def states(self) -> dict[_dt.date, str]:
-        """Finished snapshot dates, and where the table lies after each (an
-        empty path: it has no rows yet)."""
+        """Finished snapshot dates, and the folders that hold the table after
+        each (none if it has no rows yet)."""
         try:
             rows = self.spark.read.schema("SNAP_DT date, STATE string").parquet(self.path).collect()
         except AnalysisException as error:
@@ -108,12 +150,9 @@ def replay(
     caller already knows them.
     """
     prog = Progress(spark, run_dir, spec.name) if track_progress else None
-    state = empty_table(spark, spec)
     done = prog.read() if prog else None
-    state_path = ""
-    if done is not None and done[1]:
-        state_path = done[1]
-        state = spark.read.parquet(state_path)
+    state_path = done[1] if done is not None else ""
+    state = table_state(spark, state_path, spec, policy)
     applied = 0
     # NULL patterns the table may hold; None means unknown (ask the table)
     patterns = [] if done is None else None
@@ -140,13 +179,17 @@ def replay(
                 on_state(d, state)
             applied += 1
             continue
+        path = f"{run_dir}/{spec.name}/snap={d.isoformat()}"
         if policy.reject_bad_keys:
-            nxt, _ = sync_safe(state, src, spec, d, key_cols or list(spec.match_on), rank_cols or list(spec.match_on), policy)
+            keys = key_cols or list(spec.match_on)
+            changes, refused = sync_changes(state, src, spec, d, keys, rank_cols or list(spec.match_on), policy)
+            keep_refused(refused, keys, f"{run_dir}/quarantine/{spec.name}/snap={d.isoformat()}")
             cached = []
         else:
-            res = merge_snapshot(
-                state, src, spec, d, stats=stats, target_patterns=patterns
-            )
+            if closes_rows(spec):
+                res = merge_snapshot(state, src, spec, d, stats=stats, target_patterns=patterns)
+            else:
+                res = merge_touched(state, src, spec, d, stats=stats)
             if res.aborted:
                 log.warning("%s %s: merge aborted, %d rows with several changed matches", spec.name, d, res.n_ambiguous)
                 _mark(prog, d, state_path)
@@ -154,15 +197,14 @@ def replay(
                     on_state(d, state)
                 applied += 1
                 continue
-            nxt, cached = res.table, res.cached
+            changes, cached = res.changes, res.cached
             # a row's tracked values come from the old table or the snapshot
             patterns = sorted(set(patterns or []) | set(stats.patterns)) if patterns is not None else None
-        path = f"{run_dir}/{spec.name}/snap={d.isoformat()}"
-        nxt.write.mode("overwrite").parquet(path)
-        state, state_path = spark.read.parquet(path), path
+        state_path = store_load(spark, changes, state_path, path, spec, policy)
+        state = table_state(spark, state_path, spec, policy)
         for c in cached:
             c.unpersist()
-        _mark(prog, d, path)
+        _mark(prog, d, state_path)
         if on_state is not None:
             on_state(d, state)
         applied += 1
@@ -192,29 +234,27 @@ def replay_fact_safe(
 
     ``location_states`` maps a snapshot date to that dimension's table.
     """
-    from starload.operators.fact import upsert_fact_safe
+    from starload.operators.fact import PAIR, fact_changes
     from starload.plans.retail import DWH_SALES_TXN_MASTER as FACT
     from starload.plans.retail import SALES
 
-    state = empty_table(spark, FACT)
+    stored, policy = "", Policy.safe()
     loc_dates = sorted(location_states)
     for d in snapshot_dates(sales_table):
+        state = table_state(spark, stored, FACT, policy)
         src = load_source(feed_snapshot(sales_table, d), SALES, FACT)
         bad = src.where(too_long_any(_renamed_limits(SALES, FACT))).count()
         if bad:
             log.warning("%s %s: snapshot rejected, %d rows over their text limit", FACT.name, d, bad)
-            if on_state is not None:
-                on_state(d, state)
-            continue
-        earlier = [x for x in loc_dates if x <= d]
-        locations = location_states[earlier[-1]] if earlier else empty_table(spark, _location_spec())
-        nxt, _ = upsert_fact_safe(state, src, locations)
-        path = f"{run_dir}/{FACT.name}-safe/snap={d.isoformat()}"
-        nxt.write.mode("overwrite").parquet(path)
-        state = spark.read.parquet(path)
+        else:
+            earlier = [x for x in loc_dates if x <= d]
+            locations = location_states[earlier[-1]] if earlier else table_state(spark, "", _location_spec(), policy)
+            changes, refused = fact_changes(state, src, locations)
+            keep_refused(refused, PAIR, f"{run_dir}/quarantine/{FACT.name}/snap={d.isoformat()}")
+            stored = store_load(spark, changes, stored, f"{run_dir}/{FACT.name}-safe/snap={d.isoformat()}", FACT, policy)
         if on_state is not None:
-            on_state(d, state)
-    return state
+            on_state(d, table_state(spark, stored, FACT, policy))
+    return table_state(spark, stored, FACT, policy)
 
 
 def _location_spec():
