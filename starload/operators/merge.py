@@ -311,7 +311,14 @@ def merge_snapshot(
     return MergeResult(kept.unionByName(inserted), False, 0, cached)
 
 
-def merge_touched(target: DataFrame, source: DataFrame, spec: TableSpec, as_of, stats: SnapshotStats | None = None) -> MergeResult:
+def merge_touched(
+    target: DataFrame,
+    source: DataFrame,
+    spec: TableSpec,
+    as_of,
+    stats: SnapshotStats | None = None,
+    target_patterns: list[int] | None = None,
+) -> MergeResult:
     """The same merge for a table that never closes rows, giving only the rows
     that a load has to write: new ones, and all rows of ids with a change.
 
@@ -321,7 +328,7 @@ def merge_touched(target: DataFrame, source: DataFrame, spec: TableSpec, as_of,
     ids = source.select(match_key(source, spec).alias(MK)).where(F.col(MK).isNotNull()).distinct()
     touched = target.withColumn(MK, match_key(target, spec)).join(ids, MK, "left_semi").drop(MK)
     touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
-    res = merge_snapshot(touched, source, spec, as_of, close=False, stats=stats)
+    res = merge_snapshot(touched, source, spec, as_of, close=False, stats=stats, target_patterns=target_patterns)
     if res.aborted:
         touched.unpersist()
         return res

@@ -21,7 +21,7 @@ from starload.plans.replay import feed_snapshot, snapshot_dates
 from starload.session import empty_frame, new_run_dir
 from starload.sources.csv import csv_lines, export_csv, landing_path, parse_landed_lines, publish, read_csv_typed, split_parsed
 from starload.sources.jdbc import extract_sliced, slice_bounds
-from starload.sources.tables import StagingTable, read_or_empty, read_table
+from starload.sources.tables import StagingTable, append_rows, ensure_table, read_or_empty, read_table
 from starload.spec import FeedSpec
 
 log = logging.getLogger("starload")
@@ -186,6 +186,17 @@ def table_copy(spark, source_dir):
     return target.read()
 
 
+def ensure_region_loc(spark, source_dir):
+    """Every region-bridge snapshot added to one stored table, which the first
+    load creates and the later ones find with its rows."""
+    feed = read_table(spark, source_dir, retail.REGION_LOC.name).select("LOC_ID", "REGION_ID", "SNAP_DT")
+    path, ddl = f"{new_run_dir(spark, 'ensured')}/region_loc", "LOC_ID bigint, REGION_ID bigint, SNAP_DT date"
+    for d in snapshot_dates(feed):
+        ensure_table(spark, path, ddl)
+        append_rows(feed.where(F.col("SNAP_DT") == F.lit(d)), path)
+    return ensure_table(spark, path, ddl)
+
+
 def jdbc_extract(spark, source_dir, slices: int = 8):
     """The latest sales snapshot read whole in TXN_ID range slices (the
     first slice also takes NULL ids), as a partitioned JDBC read does."""

@@ -186,10 +186,8 @@ def replay(
             keep_refused(refused, keys, f"{run_dir}/quarantine/{spec.name}/snap={d.isoformat()}")
             cached = []
         else:
-            if closes_rows(spec):
-                res = merge_snapshot(state, src, spec, d, stats=stats, target_patterns=patterns)
-            else:
-                res = merge_touched(state, src, spec, d, stats=stats)
+            merge = merge_snapshot if closes_rows(spec) else merge_touched
+            res = merge(state, src, spec, d, stats=stats, target_patterns=patterns)
             if res.aborted:
                 log.warning("%s %s: merge aborted, %d rows with several changed matches", spec.name, d, res.n_ambiguous)
                 _mark(prog, d, state_path)

@@ -52,10 +52,10 @@ class StagingTable:
         self.names = [c.strip().split(" ")[0] for c in ddl.split(",")]
         self.limits = text_limits or {}
         self.version = 0
-        self.current: str | None = None
+        self.folders: list[str] = []
 
     def read(self) -> DataFrame:
-        return read_or_empty(self.spark, self.current, self.ddl)
+        return self.spark.read.schema(self.ddl).parquet(*self.folders) if self.folders else empty_frame(self.spark, self.ddl)
 
     def replace(self, df: DataFrame, checked: bool = False) -> bool:
         """Truncate and reload from ``df`` (bound by position).  Returns
@@ -73,18 +73,38 @@ class StagingTable:
         self.version += 1
         path = f"{self.root}/v{self.version:05d}"
         df.write.mode("overwrite").parquet(path)
-        self.current = path
+        self.folders = [path]
         return True
 
     def append(self, df: DataFrame) -> None:
-        """Add rows by position (an ``INSERT ... SELECT`` into this table)."""
+        """Add rows by position (an ``INSERT ... SELECT`` into this table).
+        Only the new rows are written."""
         if len(df.columns) != len(self.names):
             raise ShapeError(f"expecting {len(self.names)} columns but got {len(df.columns)}")
         rows = conform(df, self.names).select(*[F.col(n).cast(t) for n, t in zip(self.names, self._types())])
         self.version += 1
         path = f"{self.root}/v{self.version:05d}"
-        self.read().unionByName(rows).write.mode("overwrite").parquet(path)
-        self.current = path
+        rows.write.mode("overwrite").parquet(path)
+        self.folders = [*self.folders, path]
 
     def _types(self) -> list[str]:
         return [" ".join(c.strip().split(" ")[1:]) for c in self.ddl.split(",")]
+
+
+def ensure_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """The table stored at ``path``, created empty with these columns if it is
+    absent.  An existing table is kept with its rows and columns."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+    empty_frame(spark, ddl).coalesce(1).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def append_rows(df: DataFrame, path: str) -> None:
+    """Add rows by position to the table stored at ``path``, in its types."""
+    table = df.sparkSession.read.parquet(path)
+    rows = conform(df, table.columns)
+    rows.select(*[F.col(n).cast(t) for n, t in table.dtypes]).write.mode("append").parquet(path)
