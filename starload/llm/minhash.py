@@ -193,7 +193,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, words: int, percent: int) -> Da
 
 
 def led(met: DataFrame) -> DataFrame:
-    """(a, b): the leader ``a`` that each set ``b`` of ``met`` (node, key, size)
+    """(a, b): the leader ``a`` that each set ``b`` of ``met`` (node, band, key, size)
     shares most keys with."""
     popular = met.groupBy("node").agg(F.sum("size").alias("popularity"))
     leaders = met.join(popular, "node").groupBy("key").agg(F.max(F.struct("popularity", "node"))["node"].alias("lead"))
@@ -203,7 +203,9 @@ def led(met: DataFrame) -> DataFrame:
 
 def _promising(rows: pd.DataFrame, cutoff: float) -> Iterator[tuple[bytes, bytes]]:
     """Pairs of different groups whose registers agree often enough, the one of
-    the smaller group first.  Rows are of one block, or of two that meet."""
+    the smaller group first.  Rows share a band, and are of one block or of two
+    that meet.  A pair counts in the first band that it shares."""
+    band = rows["band"].iloc[0]
     group, block, node = pd.factorize(rows["root"])[0], rows["own"].to_numpy(), rows["node"].to_numpy()
     order = np.lexsort((group, np.bincount(group)[group]))
     group, block, node = group[order], block[order], node[order]
@@ -214,7 +216,10 @@ def _promising(rows: pd.DataFrame, cutoff: float) -> Iterator[tuple[bytes, bytes
         if several:
             later &= block[i + 1 :] != block[i]
         later = np.flatnonzero(later) + i + 1
-        for b in node[later[np.count_nonzero(registers[later] == registers[i], axis=1) >= cutoff * REGISTERS]]:
+        equal = registers[later] == registers[i]
+        near = np.flatnonzero(np.count_nonzero(equal, axis=1) >= cutoff * REGISTERS)
+        shared = equal[near, : BANDS * BAND].reshape(-1, BAND, BANDS).all(axis=1)
+        for b in node[later[near[shared.argmax(axis=1) == band]]]:
             yield node[i], b
 
 
@@ -230,9 +235,9 @@ def _promising_of_keys(batches: Iterator[pd.DataFrame], cutoff: float) -> Iterat
         starts = [0, *(np.flatnonzero((meeting[1:] != meeting[:-1]).any(axis=1)) + 1).tolist()]
         if rows is rest:
             starts.append(len(rows))
-        found = set(chain.from_iterable(_promising(rows.iloc[i:j], cutoff) for i, j in zip(starts, starts[1:]) if i < j))
+        found = list(chain.from_iterable(_promising(rows.iloc[i:j], cutoff) for i, j in zip(starts, starts[1:]) if i < j))
         rest = rows.iloc[starts[-1] :]
-        yield pd.DataFrame(list(found), columns=["a", "b"])
+        yield pd.DataFrame(found, columns=["a", "b"])
 
 
 def between_groups(met: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -249,15 +254,15 @@ def between_groups(met: DataFrame, groups: DataFrame, sets: DataFrame, percent:
     rows = rows.withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     meeting = {"low": F.least("own", "other"), "high": F.greatest("own", "other")}
-    rows = rows.withColumns(meeting).select("key", "low", "high", "own", "root", "node", "registers")
+    rows = rows.withColumns(meeting).select("key", "band", "low", "high", "own", "root", "node", "registers")
     dealt = rows.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-    return dealt.mapInPandas(lambda batches: _promising_of_keys(batches, cutoff), "a binary, b binary").distinct()
+    return dealt.mapInPandas(lambda batches: _promising_of_keys(batches, cutoff), "a binary, b binary")
 
 
 def _rooted(docs: DataFrame, rows: DataFrame, text_col: str, words: int, percent: int) -> DataFrame:
     """(node, root) of each set that is linked with another, without roots."""
     sets = stored(rows.where("node is not null").drop("id", "n_shingles").dropDuplicates(["node"]), "shingle-sets")
-    entries = sets.select("node", F.explode("keys").alias("key"))
+    entries = sets.select("node", F.posexplode("keys").alias("band", "key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     met = stored(entries.join(shared, "key"), "met")
     near = sets.join(met.select("node").distinct(), "node").select("node", "content", "registers")
