@@ -9,7 +9,9 @@ is computed in ordered buckets instead:
    costs one row after the map side);
 2. cut the key range at boundaries taken from one ``approxQuantile`` call;
    the boundaries only balance work and never change the
-   result, because each distinct key lands in exactly one bucket;
+   result, because each distinct key lands in exactly one bucket.  Where keys
+   have two columns and many share the first, that value's keys are cut again
+   along the second;
 3. inside each bucket a window gives the rows before each key; a bucket
    total table (one row per bucket, so its size is bounded by the bucket
    count) is broadcast to add the rows in earlier buckets;
@@ -21,11 +23,14 @@ NULL keys sort last.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _N = "_rk_n"
 _B = "_rk_bucket"
+_WHOLE = ("bigint", "int", "smallint", "tinyint")
 
 
 def key_base(col: Column) -> Column:
@@ -68,8 +73,27 @@ def bucket_bounds(df: DataFrame, cols: list[str], buckets: int) -> dict[str, lis
         return {c: [] for c in cols}
     types = dict(df.dtypes)
     found = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).approxQuantile(cols, shares, 1.0 / (4 * buckets))
-    whole = ("bigint", "int", "smallint", "tinyint")
-    return {c: sorted({int(v) if types[c] in whole else v for v in values}) for c, values in zip(cols, found)}
+    return {c: sorted({int(v) if types[c] in _WHOLE else v for v in values}) for c, values in zip(cols, found)}
+
+
+def pair_buckets(keys: DataFrame, first: str, second: str, buckets: int) -> Column:
+    """Buckets for keys of two columns, in their order.  A value of the first
+    column that would fill several buckets is spread along the second one."""
+    shares = [i / buckets for i in range(1, buckets)]
+    cuts = keys.select(F.col(first).cast("double").alias(first)).approxQuantile(first, shares, 1.0 / (4 * buckets)) if shares else []
+    types = dict(keys.dtypes)
+    cuts = [int(v) if types[first] in _WHOLE else v for v in cuts]
+    # At most one value in three cuts: their number is bounded by the buckets'.
+    hot = {v: n for v, n in Counter(cuts).items() if n > 2}
+    bucket = _bucket_expr(F.col(first), sorted(set(cuts)))
+    if not hot or types[second] not in (*_WHOLE, "double"):
+        return bucket
+    inner = keys.where(F.col(first).isin(list(hot))).groupBy(first).agg(F.percentile_approx(second, shares, 10 * buckets).alias("cuts"))
+    place = F.when(F.lit(False), 0)
+    for value, found in inner.collect():
+        step = max(1, len(shares) // hot[value])
+        place = place.when(F.col(first) == F.lit(value), _bucket_expr(F.col(second), sorted(set((found or [])[::step]))))
+    return bucket * (buckets + 2) + place.otherwise(buckets + 1)
 
 
 def rank_keys(
@@ -92,9 +116,12 @@ def rank_keys(
     n = F.lit(1).cast("bigint") if (dense or weight is None) else F.col(weight).cast("bigint")
     keys = keys.withColumn(_N, n)
     order = [F.col(c).asc_nulls_last() for c in order_cols]
-    if bounds is None:
-        bounds = bucket_bounds(keys, [first], buckets or _default_buckets(keys))[first]
-    keyed = keys.withColumn(_B, _bucket_expr(F.col(first), bounds))
+    buckets = buckets or _default_buckets(keys)
+    if bounds is None and len(order_cols) > 1:
+        bucket = pair_buckets(keys, *order_cols[:2], buckets)
+    else:
+        bucket = _bucket_expr(F.col(first), bucket_bounds(keys, [first], buckets)[first] if bounds is None else bounds)
+    keyed = keys.withColumn(_B, bucket)
     w = Window.partitionBy(_B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     keyed = keyed.withColumn("_rk_before", F.coalesce(F.sum(_N).over(w), F.lit(0)))
     totals = keyed.groupBy(_B).agg(F.sum(_N).alias("_rk_tot"))

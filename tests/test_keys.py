@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starload.operators.keys import assign_keys, global_rank, key_base
+from starload.operators.keys import assign_keys, global_rank, key_base, pair_buckets
 from starload.spec import KeyRule
 
 # ties, NULLs, negatives and a hot value holding a third of the rows
@@ -44,3 +44,15 @@ def test_key_base_and_assign(spark):
     assert got == [(-5, 9), (3, 10), (3, 10), (8, 12), (99, 13)]
     empty = spark.createDataFrame([(None,), (-1,)], "LOC_ID long")
     assert empty.agg(key_base(F.col("LOC_ID"))).collect()[0][0] == 0
+
+
+def test_group_with_half_of_all_pairs_is_spread_over_buckets(spark):
+    pairs = [(7, i) for i in range(500)] + [(i % 40, i) for i in range(450)] + [(7, None), (None, 3), (None, None), (8, -1)]
+    df = spark.createDataFrame(pairs * 2, "A long, B long").repartition(5)
+    order = [F.col("A").asc_nulls_last(), F.col("B").asc_nulls_last()]
+    for dense, window in ((True, F.dense_rank()), (False, F.rank())):
+        got = global_rank(df, ["A", "B"], dense=dense, buckets=16)
+        assert got.exceptAll(df.withColumn("RNK", window.over(Window.orderBy(*order)).cast("long"))).count() == 0
+    keys = df.distinct()
+    sizes = keys.groupBy(pair_buckets(keys, "A", "B", 16).alias("b")).count().collect()
+    assert max(r["count"] for r in sizes) < 250 and len(sizes) > 10
