@@ -1,10 +1,14 @@
 """Daily loads replayed in Spark against the row-by-row models."""
 
+from dataclasses import replace
+
 import pytest
 
-from brute import as_rows, canon, legacy_merge, safe_merge
+from brute import as_rows, canon, legacy_merge, norm, safe_merge
 from feeds import as_of, read, sales_work_rows, snapshots, too_long
+from starload.operators.merge import soft_close
 from starload.plans import jobs, retail
+from starload.session import new_run_dir
 
 LOAD_JOBS = {
     "location": jobs.load_location,
@@ -121,20 +125,57 @@ def test_safe_sync(spark, data_root, which):
     check(job(spark, src), state, spec.layout)
 
 
-def test_single_day_loads(spark, data_root):
+def soft_closed(table, rows, d):
+    """``table`` with the rows closed whose id is NOT IN the snapshot."""
+    ids = [norm(r["LOC_ID"]) for r in rows]
+    gone = {r["LOC_ID"] for r in table if None not in ids and norm(r["LOC_ID"]) is not None and norm(r["LOC_ID"]) not in ids}
+    return [r | {"REC_CLOSE_FLG": True, "REC_END_TS": as_of(d)} if r["LOC_ID"] in gone or not ids else r for r in table]
+
+
+SINGLE_DAYS = {
+    "scd1_merge": (jobs.scd1_merge, "location"),
+    "dimension_sync": (jobs.dimension_sync, "location"),
+    "soft_close": (jobs.soft_close_job, "location"),
+    "bridge_sync": (jobs.bridge_sync, "region_loc"),
+    "fact_upsert": (jobs.fact_upsert, "sales"),
+    "hierarchy_merge": (jobs.hierarchy_merge, None),
+}
+
+
+@pytest.mark.parametrize("which", sorted(SINGLE_DAYS))
+def test_single_day_loads(spark, data_root, which):
     """The one-day jobs equal one legacy step over the first day's table."""
-    src = f"{data_root}/odd"
+    src = f"{data_root}/sf0.001"
+    job, name = SINGLE_DAYS[which]
+    if name:
+        feed, spec = retail.LOADS[name]
+        table, limits = read(src, feed.name.lower()), {spec.data_names[feed.names.index(c)]: n for c, n in feed.text_limits}
+    else:
+        spec, table, limits = retail.HIER_DISTRICT, _hier_feed(src, "district"), {}
+    snaps = snapshots(table, spec.data_names)[:2]
+    work = sales_work_rows if name == "sales" else None
+    day1 = legacy_replay(snaps[:1], spec, limits, work)
+    if which == "soft_close":
+        want = soft_closed(day1, snaps[1][1], snaps[1][0])
+    else:
+        want = legacy_replay(snaps, replace(spec, close_missing=False) if which == "scd1_merge" else spec, limits, work)
+    check(job(spark, src), want, spec.layout)
+    # The bridge's load is refused, as its groups have many locations, and a NULL
+    # id in the location snapshot keeps all rows open.
+    assert (canon(want, spec.layout) == canon(day1, spec.layout)) == (which in ("bridge_sync", "soft_close"))
+
+
+def test_soft_close_without_null_ids(spark, data_root):
+    src = f"{data_root}/sf0.001"
     feed, spec = retail.LOADS["location"]
-    snaps = snapshots(read(src, feed.name.lower()), spec.data_names)
-    limits = {"LOC_NAME": 40, "LOC_DESC": 40}
-    day1 = legacy_replay(snaps[:1], spec, limits)
-    d, rows = snaps[1]
-    kw = dict(match="LOC_ID", tracked=spec.tracked, updated=spec.update_columns,
-              keys=[("LOC_KEY", "LOC_ID", False)], as_of=as_of(d))
-    merged = legacy_merge(day1, rows, close=False, **kw) or day1
-    synced = legacy_merge(day1, rows, close=True, **kw) or day1
-    check(jobs.scd1_merge(spark, src), merged, spec.layout)
-    check(jobs.dimension_sync(spark, src), synced, spec.layout)
+    feed_df = spark.read.parquet(f"{src}/{feed.name.lower()}.parquet").where("LOC_ID IS NOT NULL")
+    snaps = snapshots(feed_df.toPandas(), spec.data_names)[:2]
+    day1 = legacy_replay(snaps[:1], spec, {})
+    target = jobs.replay(spark, feed_df, feed, spec, new_run_dir(spark, "closing"), stop_after=1)
+    source = jobs.load_source(jobs.feed_snapshot(feed_df, snaps[1][0]), feed, spec).where("LOC_ID % 3 != 0")
+    want = soft_closed(day1, [r for r in snaps[1][1] if r["LOC_ID"] % 3], snaps[1][0])
+    check(soft_close(target, source, spec, snaps[1][0]), want, spec.layout)
+    assert canon(want, spec.layout) != canon(day1, spec.layout)
 
 
 def test_resume_equals_full_replay(spark, data_root):
