@@ -3,7 +3,8 @@
 Words score positive and tags negative.  What a tag costs is learnt from pages
 that mark their own article: tags that usually stand between article and
 surroundings cost much, tags within running text little.  One linear scan
-finds the contiguous stretch with the highest sum.  Elements that never hold
+finds the contiguous stretch with the highest sum; where a page has an
+``article`` element, only one within it counts.  Elements that never hold
 article text (menus, scripts, ...) count as empty and are left out of the
 stretch.  So are elements whose names only suggest it (adverts, comments, ...),
 but each of those is scanned as well, as it may be a wrapper of the article.
@@ -49,7 +50,7 @@ SIBLINGS = (
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title|noscript)\b[^<>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>",
+    r"|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*(?:>|\Z)",
     re.S | re.I,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -57,8 +58,8 @@ NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none", re.I)
 #: Cost of a tag that no labelled page has, and pages to learn from.
 UNSEEN, SAMPLE_PAGES = 0.05, 500
-#: A marked element without the page's article must have this many words, and
-#: this many times the score of the rest, to be the main text.
+#: On pages without ``article`` elements, a marked element must have this many
+#: words, and this many times the score of the rest, to be the main text.
 MARKED_WORDS, MARKED_TIMES = 50, 10
 
 
@@ -118,7 +119,8 @@ def regions(page: str) -> list[tuple[list[tuple[str, str]], bool]]:
     without those in it; and whether an ``article`` element starts there.
 
     A region holds (text, "") and ("", tag) in page order, without skipped
-    elements; a tag is its lower-case name, with a slash if it ends an element.
+    elements; a tag is its lower-case name, with a slash if it ends an element,
+    and a star if that element is skipped or marked.
     """
     out: list[list[tuple[str, str]]] = [[]]
     with_article: set[int] = set()
@@ -129,7 +131,7 @@ def regions(page: str) -> list[tuple[list[tuple[str, str]], bool]]:
         if outer != region:
             region = outer
             if region >= 0:
-                out[region].append(("", "/" + name))
+                out[region].append(("", f"/{name}*"))
 
     for m in TOKEN.finditer(page):
         if region >= 0 and m.start() > at:
@@ -163,6 +165,8 @@ def regions(page: str) -> list[tuple[list[tuple[str, str]], bool]]:
             elif name == "form" or (name not in ("html", "body", "main") and _is_marked(m["rest"])):
                 out.append([])
                 region = len(out) - 1
+            if region != around:
+                out[around][-1] = ("", name + "*")
         opened.start(name, around)
     if region >= 0 and at < len(page):
         out[region].append((page[at:], ""))
@@ -171,50 +175,56 @@ def regions(page: str) -> list[tuple[list[tuple[str, str]], bool]]:
 
 def border_counts(page: str) -> Counter:
     """How often each tag stands between text of the page's own ``article``
-    element and text outside it (True), or between text on one side (False)."""
+    element and text outside it (True), or between text on one side (False).
+    Tags within the article never count as its border."""
     counts: Counter = Counter()
-    between: list[str] = []
+    between: list[tuple[str, bool]] = []
     inside, last = 0, False
     found = regions(page)
     for text, tag in next((items for items, has_article in found if has_article), found[0][0]):
         if tag:
-            between.append(tag)
             inside += (tag == "article") - (tag == "/article")
+            between.append((tag, inside > 0 and tag != "article"))
         elif text.strip():
-            counts.update((t, (inside > 0) != last) for t in set(between))
+            counts.update((t, (inside > 0) != last and not within) for t, within in set(between))
             between, last = [], inside > 0
-    counts.update((t, last) for t in set(between))
+    counts.update((t, last and not within) for t, within in set(between))
     return counts
 
 
-def _best_stretch(items: list[tuple[str, str]], costs: dict[str, float]) -> tuple[float, list[tuple[str, str]]]:
-    best, best_span, total, start = 0.0, (0, 0), 0.0, 0
+def _best_stretch(items: list[tuple[str, str]], costs: dict[str, float], in_article: bool) -> tuple[float, list[tuple[str, str]]]:
+    """The score of the best stretch and its items.  ``in_article`` asks for one
+    within an ``article`` element."""
+    best, best_span, total, start, inside = 0.0, (0, 0), 0.0, 0, 0
     for i, (text, tag) in enumerate(items):
+        inside += (tag == "article") - (tag == "/article")
+        if total <= 0 or (in_article and inside <= 0):
+            total, start = 0.0, i
         total += -costs.get(tag, UNSEEN) if tag else len(text.split())
-        if total > best:
+        if total > best and (inside > 0 or not in_article):
             best, best_span = total, (start, i + 1)
-        elif total <= 0:
-            total, start = 0.0, i + 1
     return best, items[slice(*best_span)]
 
 
 def main_text(page: str | None, costs: dict[str, float]) -> str:
     """Blocks of the best stretch, separated by an empty line."""
-    (outside, article_outside), *marked = regions(page or "")
-    best, stretch = _best_stretch(outside, costs)
-    for items, has_article in marked:
-        score, inside = _best_stretch(items, costs)
-        if article_outside or not has_article:
-            score = (score - MARKED_WORDS) / MARKED_TIMES
-        if score > best:
-            best, stretch = score, inside
+    found = regions(page or "")
+    has_article = any(article for _, article in found)
+    best, stretch = 0.0, []
+    for i, (items, article) in enumerate(found):
+        if article == has_article:
+            score, inside = _best_stretch(items, costs, has_article)
+            if i and not has_article:
+                score = (score - MARKED_WORDS) / MARKED_TIMES
+            if score > best:
+                best, stretch = score, inside
     blocks, block = [], []
     for text, tag in stretch:
         if not tag:
             block.append(text)
         elif tag == "br":
             block.append(" ")
-        elif tag.lstrip("/") in BLOCKS:
+        elif tag.strip("/*") in BLOCKS:
             blocks.append("".join(block))
             block = []
     blocks.append("".join(block))

@@ -219,6 +219,36 @@ def test_main_text_leaves_surroundings_out():
     assert [main_text.main_text(p, costs) for p in (None, "", "<p></p>", "<!-- open", "<a b='")] == ["", "", "", "", "<a b='"]
 
 
+def test_main_text_of_a_short_article_beside_long_surroundings():
+    # Made-up pages: as many words around the article as readers, adverts or a plain element may add.
+    page = "<body><nav>Home</nav><article><p>{}</article>{}<footer>us</footer>"
+    learnt = page.format("<h1>Head</h1><p>" + sentences(18, 1)[0], "<div class=ad>Buy now</div>")
+    n = main_text.border_counts(learnt)
+    costs = {t: 0.02 + 100 * (n[t, True] / (n[t, True] + n[t, False])) ** 4 for t, _ in n}
+    for words, around in ((200, "<section id=comments><p>{}</section>"), (200, "<div class=ad>{}</div>"), (30, "<div>{}</div>")):
+        others = around.format(sentences(19, 1, words)[0])
+        assert main_text.main_text(page.format("Just eight words are all that it has.", others), costs) == "Just eight words are all that it has."
+    parts = sentences(20, 3, 9)
+    for tag in ("div", "h1"):
+        assert main_text.main_text(page.format("".join(f"<{tag}>{t}</{tag}>" for t in parts), ""), costs) == "\n\n".join(parts)
+
+
+def test_best_stretch_equals_brute_force():
+    pick = random.Random(21)
+    for _ in range(200):
+        items = [("", pick.choice(["p", "article", "/article", "b"])) if pick.random() < 0.5 else ("w " * pick.randrange(5), "") for _ in range(12)]
+        costs, in_article = {"p": 1.5, "article": 4.0, "/article": 4.0, "b": 0.5}, pick.random() < 0.5
+        depths = [sum((t == "article") - (t == "/article") for _, t in items[: i + 1]) for i in range(len(items))]
+        values = [-costs[t] if t else len(x.split()) for x, t in items]
+        spans = [(i, j) for j in range(1, 13) for i in range(j) if not in_article or min(depths[i:j]) > 0]
+        scores = [0.0, *(sum(values[i:j]) for i, j in spans)]
+        assert abs(main_text._best_stretch(items, costs, in_article)[0] - max(scores)) < 1e-9
+
+
+def test_main_text_of_unclosed_declarations_is_quick():
+    assert main_text.main_text("<p>a" + "<!" * 500_000, {}) == "a"
+
+
 def test_main_text_within_marked_wrappers():
     story = " ".join(sentences(14, 1, 80))
     side = "<div class='sidebar'>Older posts</div><ol class=comments><li class=comment>Nice</ol>"
