@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.spec import FeedSpec
@@ -90,7 +90,8 @@ def publish(df: DataFrame, landing_root: str, feed: FeedSpec) -> str:
 
 def read_text_fields(spark: SparkSession, path: str, n_fields: int) -> DataFrame:
     """Headed CSV files read as text columns ``_c0.._c{n-1}`` (by position).
-    Quoted text may hold line breaks, so each file is read by one task."""
+    Quoted text may hold line breaks, so each file is read by one task;
+    ``read_records`` reads one file by several."""
     schema = ", ".join(f"_c{i} string" for i in range(n_fields))
     read = (
         spark.read.option("header", True)
@@ -159,12 +160,72 @@ def typed_fields(df: DataFrame, feed: FeedSpec, field_cols: list[str]) -> DataFr
     return df.select(*keep, *vals, bad.alias("_bad"))
 
 
-def read_csv_typed(spark: SparkSession, path: str, feed: FeedSpec) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str, feed: FeedSpec, split_files: bool = False) -> DataFrame:
     """Reload a landed dump by position into typed staging columns, with
-    ``_bad`` marking rows that break the schema."""
+    ``_bad`` marking rows that break the schema.
+
+    ``split_files`` has several tasks read one file, for a dump in few large
+    files; otherwise each file is read by one task, which needs no shuffle.
+    """
     n = len(feed.columns)
-    raw = read_text_fields(spark, path, n)
-    return typed_fields(raw, feed, [f"_c{i}" for i in range(n)])
+    names = [f"_c{i}" for i in range(n)]
+    if not split_files:
+        return typed_fields(read_text_fields(spark, path, n), feed, names)
+    fields, well_formed = split_csv_line(F.col("RECORD"))
+    records = read_records(spark, path).select(fields.alias("_f"), well_formed.alias("_wf"))
+    shaped = F.col("_wf") & (F.size("_f") == n)
+    typed = typed_fields(records.select(shaped.alias("_shaped"), *[unquote(F.get("_f", F.lit(i))).alias(c) for i, c in enumerate(names)]), feed, names)
+    return typed.withColumn("_bad", F.col("_bad") | ~F.col("_shaped")).drop("_shaped")
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records (RECORD) of headed CSV files, headers and blank lines left
+    out, with each file read by as many tasks as it has byte ranges.
+
+    A line break lies inside quoted text if an odd number of quotes precedes
+    it in the file.  Each range counts its own quotes, and the running sum over
+    the ranges before it tells whether it begins inside quoted text.  Only
+    lines of records that hold line breaks are then brought together.  A file
+    whose quotes do not balance fails the read, as its records are unknown.
+    """
+    value = F.col("value")
+    quotes = F.length(value) - F.length(F.replace(value, F.lit('"'), F.lit("")))
+    lines = (
+        spark.read.option("lineSep", "\n")
+        .text(path)
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.monotonically_increasing_id().alias("at"),
+            value,
+            (quotes % 2).alias("odd"),
+        )
+    )
+    # Whether a line begins inside quotes if its range does not, and how many
+    # lines up to this one begin outside (or inside) them.
+    in_range = Window.partitionBy("file", "start").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    lines = lines.withColumn("inside", (F.sum("odd").over(in_range) - F.col("odd")) % 2)
+    lines = lines.withColumn("n_inside", F.sum("inside").over(in_range)).withColumn("n_lines", F.count("*").over(in_range))
+
+    ranges = lines.groupBy("file", "start").agg(F.sum("odd").alias("odd"), F.sum("inside").alias("inside"), F.count("*").alias("n"))
+    by_start = Window.partitionBy("file").orderBy("start")
+    before = by_start.rowsBetween(Window.unboundedPreceding, -1)
+    begun = F.when(F.col("opens") == 1, F.col("inside")).otherwise(F.col("n") - F.col("inside"))
+    ranges = (
+        ranges.withColumn("opens", F.coalesce(F.sum("odd").over(before), F.lit(0)) % 2)
+        .withColumn("records", F.coalesce(F.sum(begun).over(before), F.lit(0)))
+        .withColumn("unbalanced", F.sum("odd").over(Window.partitionBy("file")) % 2 == 1)
+    )
+    broken = F.raise_error(F.concat(F.lit("quotes do not balance in "), F.col("file"))).cast("bigint")
+    ranges = ranges.select("file", "start", "opens", F.when(F.col("unbalanced"), broken).otherwise(F.col("records")).alias("records"))
+
+    here = F.when(F.col("opens") == 1, F.col("n_inside")).otherwise(F.col("n_lines") - F.col("n_inside"))
+    placed = lines.join(ranges, ["file", "start"]).withColumn("nth", F.col("records") + here)
+    whole = (F.col("inside") == F.col("opens")) & (F.col("odd") == 0)
+    parts = placed.where(~whole).groupBy("file", "nth").agg(F.sort_array(F.collect_list(F.struct("start", "at", "value"))).alias("parts"))
+    joined = parts.select("nth", F.array_join(F.col("parts.value"), "\n").alias("RECORD"))
+    records = placed.where(whole).select("nth", value.alias("RECORD")).unionByName(joined)
+    return records.where((F.col("nth") > 1) & (F.col("RECORD") != "")).select("RECORD")
 
 
 # -- landed lines ---------------------------------------------------------------

@@ -115,3 +115,32 @@ def test_landed_lines_keep_empty_text_and_unusual_breaks(spark, tmp_path):
     good, bad = ingest_landed(spark.createDataFrame(lines, "FILE_NAME string, LINE_NO long, LINE string"), feed, str(tmp_path))
     assert {r.LINE_NO: r.NAME for r in good.collect()} == texts
     assert [tuple(r) for r in bad.collect()] == [("v_t/a.csv", 8, "x,y", "value does not fit the schema")]
+
+
+def test_one_file_is_read_by_several_tasks(spark, tmp_path):
+    # made-up texts: line breaks, quotes and header-like lines inside quoted text
+    texts = ["plain", "two\nlines", 'a "b",\n\n"c"', "", None, "\n", '"\n"', "x" * 300 + "\n" + "y" * 300, "a\rb", "ID,NAME\n1,x"]
+    rows = [(i, texts[i % len(texts)]) for i in range(400)]
+    feed = FeedSpec("t", ("ID", "NAME"), (("ID", "bigint"), ("NAME", "string")))
+    path = export_csv(spark.createDataFrame(rows, "ID long, NAME string").coalesce(1), str(tmp_path / "dump"), feed.header)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("97", "1000", before):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            n_tasks = spark.read.text(path).rdd.getNumPartitions()
+            assert (n_tasks > 4) == (size != before)
+            back = read_csv_typed(spark, path, feed, split_files=True)
+            assert sorted(map(tuple, back.collect())) == [(i, t, False) for i, t in rows]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_split_files_with_broken_records(spark, tmp_path):
+    feed = FeedSpec("t", ("ID", "NAME"), (("ID", "bigint"), ("NAME", "string")))
+    (tmp_path / "a.csv").write_text('ID,NAME\n1,x\n2\n3,x,y\n\nz,x\n4,"q"r"s"\n5,"end"')
+    rows = read_csv_typed(spark, str(tmp_path / "a.csv"), feed, split_files=True).collect()
+    assert sorted((r["ID"], r["NAME"]) for r in rows if not r["_bad"]) == [(1, "x"), (5, "end")]
+    assert len(rows) == 6
+    (tmp_path / "b.csv").write_text('ID,NAME\n1,"x\n2,y\n')
+    with pytest.raises(Exception, match="do not balance"):
+        read_csv_typed(spark, str(tmp_path / "b.csv"), feed, split_files=True).collect()
