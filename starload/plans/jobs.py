@@ -311,7 +311,7 @@ def surrogate_key_from_target(spark, source_dir):
 # ---------------------------------------------------------------------------
 
 
-def _safe_location_states(spark, source_dir, label="loc-safe"):
+def location_states_safe(spark, source_dir, label="loc-safe"):
     feed, spec = retail.LOADS["location"]
     feed_df = _feed(spark, source_dir, feed)
     return replay_states(
@@ -331,7 +331,7 @@ def dimension_sync_safe(spark, source_dir):
     """Location dimension under the corrected policy: null-safe change
     detection, reopening, stable non-colliding keys, first end time kept,
     NULL and conflicting source ids quarantined."""
-    return _safe_location_states(spark, source_dir)[1]
+    return location_states_safe(spark, source_dir)[1]
 
 
 def bridge_sync_safe(spark, source_dir):
@@ -353,7 +353,7 @@ def bridge_sync_safe(spark, source_dir):
 def fact_upsert_safe(spark, source_dir):
     """Sales fact under the corrected policy, with location keys looked up
     in the corrected location dimension of the same day."""
-    states, _ = _safe_location_states(spark, source_dir, "loc-safe-for-fact")
+    states, _ = location_states_safe(spark, source_dir, "loc-safe-for-fact")
     sales = _feed(spark, source_dir, retail.SALES)
     return replay_fact_safe(spark, sales, states, new_run_dir(spark, "sales-safe"))
 
@@ -362,7 +362,7 @@ def sales_restatement(spark, source_dir):
     """How did each load restate the sales of each business day?  One row per
     load and day with lines in the fact: its totals after the load, and the
     lines that the load inserted or corrected."""
-    locations, _ = _safe_location_states(spark, source_dir, "loc-safe-for-restatement")
+    locations, _ = location_states_safe(spark, source_dir, "loc-safe-for-restatement")
     sales = _feed(spark, source_dir, retail.SALES)
     states, _ = replay_states(spark, replay_fact_safe, sales, locations, new_run_dir(spark, "sales-restated"))
     before, parts = None, []
@@ -444,7 +444,7 @@ def key_stability_check(spark, source_dir):
     loading the latest snapshot a second time.  A correct load gives none."""
     feed, spec = retail.LOADS["location"]
     feed_df = _feed(spark, source_dir, feed)
-    states, final = _safe_location_states(spark, source_dir, "loc-laws")
+    states, final = location_states_safe(spark, source_dir, "loc-laws")
     dates = sorted(states)
     history = None
     for d in dates:

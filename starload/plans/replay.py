@@ -227,16 +227,31 @@ def replay_fact_safe(
     run_dir: str,
     on_state: Callable[[_dt.date, DataFrame], None] | None = None,
 ) -> DataFrame:
+    """The sales fact after every snapshot, under the corrected policy."""
+    from starload.plans.retail import DWH_SALES_TXN_MASTER
+
+    stored, _ = store_fact_safe(spark, sales_table, location_states, run_dir, on_state)
+    return table_state(spark, stored, DWH_SALES_TXN_MASTER, Policy.safe())
+
+
+def store_fact_safe(
+    spark: SparkSession,
+    sales_table: DataFrame,
+    location_states: dict,
+    run_dir: str,
+    on_state: Callable[[_dt.date, DataFrame], None] | None = None,
+) -> tuple[str, list[_dt.date]]:
     """Corrected fact replay: each snapshot looks up location keys in the
     corrected location dimension as it stood after the same snapshot date.
 
     ``location_states`` maps a snapshot date to that dimension's table.
+    Returns the stored table's state and the dates of rejected snapshots.
     """
     from starload.operators.fact import PAIR, fact_changes
     from starload.plans.retail import DWH_SALES_TXN_MASTER as FACT
     from starload.plans.retail import SALES
 
-    stored, policy = "", Policy.safe()
+    stored, refused_days, policy = "", [], Policy.safe()
     loc_dates = sorted(location_states)
     for d in snapshot_dates(sales_table):
         state = table_state(spark, stored, FACT, policy)
@@ -244,6 +259,7 @@ def replay_fact_safe(
         bad = src.where(too_long_any(_renamed_limits(SALES, FACT))).count()
         if bad:
             log.warning("%s %s: snapshot rejected, %d rows over their text limit", FACT.name, d, bad)
+            refused_days.append(d)
         else:
             earlier = [x for x in loc_dates if x <= d]
             locations = location_states[earlier[-1]] if earlier else table_state(spark, "", _location_spec(), policy)
@@ -252,7 +268,7 @@ def replay_fact_safe(
             stored = store_load(spark, changes, stored, f"{run_dir}/{FACT.name}-safe/snap={d.isoformat()}", FACT, policy)
         if on_state is not None:
             on_state(d, table_state(spark, stored, FACT, policy))
-    return table_state(spark, stored, FACT, policy)
+    return stored, refused_days
 
 
 def _location_spec():
