@@ -1,12 +1,13 @@
 """Text quality rules whose thresholds have a guaranteed false-rejection rate.
 
 Each rule compares one share of a text (symbols, repeated lines, repeated word
-windows, ...) with a cutoff.  Cutoffs come from labelled documents: for every
-rule and stratum of text length, the lowest candidate cutoff at which an exact
-binomial bound still proves that at most ``risk`` of good documents are
-rejected.  The error probability is divided over rules and strata, so that all
-chosen cutoffs hold at once.  Within one of them, cutoffs are tested from the
-loosest on up to the first that fails; a fixed order needs no further division.
+windows, ...) with a cutoff.  Cutoffs come from labelled documents.  In every
+stratum of text length, the rules are tightened along one path: the first rule
+step by step to zero, then the next one.  The path is followed for as long as
+an exact binomial bound proves that all rules together reject at most ``risk``
+of the stratum's good documents.  It is the same whatever the documents are, so
+its steps need no correction for multiple tests; the error probability is
+divided over the strata, so that all chosen cutoffs hold at once.
 
 Everything is DataFrame expressions; texts never leave the JVM.
 """
@@ -93,12 +94,12 @@ def text_features(docs: DataFrame, keys: list[str], text_col: str = "text") -> D
     )
 
 
-#: The share that each rule limits.
+#: The share that each rule limits, in the order in which rules are tightened.
 RULES: dict[str, Callable[[], Column]] = {
     "symbols": lambda: F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
-    "capitals": lambda: F.col("n_capitals") / F.greatest("word_chars", F.lit(1)),
-    "repeated_lines": lambda: F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
     "repeated_words": lambda: F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
+    "repeated_lines": lambda: F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
+    "capitals": lambda: F.col("n_capitals") / F.greatest("word_chars", F.lit(1)),
 }
 
 
@@ -131,28 +132,36 @@ def rejection_bound(rejected: int, good: int, error: float) -> float:
     return high
 
 
+def _rejected_at() -> Column:
+    """The step of the path from which on a text is rejected, NULL if none."""
+    steps = []
+    for place, share in enumerate(RULES.values()):
+        over = F.least(F.ceil(share() * STEPS), F.lit(STEPS)).cast("int")
+        steps.append(F.when(over > 0, (place + 1) * STEPS - over + 1))
+    return F.least(*steps)
+
+
 def choose_cutoffs(features: DataFrame, labels: DataFrame, risk: float = RISK, error: float = ERROR) -> dict[tuple[str, int], float]:
     """The cutoff of each rule and stratum that some cutoff is proven for.
 
     A text is rejected when its share is over the cutoff.  Only good documents
-    decide; they are counted per candidate in Spark, so no row leaves it.
+    decide, repeated rows of one counting once; they are counted per step of
+    the path in Spark, so no row leaves it.
     """
     good = features.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id").where(~base_failed())
-    rules = F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), share().alias("share")) for name, share in RULES.items()]))
-    steps = F.least(F.ceil(F.col("r.share") * STEPS), F.lit(STEPS)).cast("int")
-    counts = good.select(_stratum().alias("stratum"), rules.alias("r")).groupBy("r.rule", "stratum", steps.alias("step")).count().collect()
-    held: dict[tuple[str, int], dict[int, int]] = {}
-    for row in counts:
-        held.setdefault((row["rule"], row["stratum"]), {})[row["step"]] = row["count"]
-    each = error / (len(RULES) * len(STRATA))
+    good = good.dropDuplicates(["doc_id"]).select(_stratum().alias("stratum"), _rejected_at().alias("step"))
+    held: dict[int, dict[int | None, int]] = {}
+    for row in good.groupBy("stratum", "step").count().collect():
+        held.setdefault(row["stratum"], {})[row["step"]] = row["count"]
     cutoffs = {}
-    for key, by_step in held.items():
-        total, over = sum(by_step.values()), 0
-        for step in range(STEPS - 1, -1, -1):
-            over += by_step.get(step + 1, 0)
-            if rejection_bound(over, total, each) > risk:
+    for stratum, by_step in held.items():
+        total, rejected = sum(by_step.values()), 0
+        for step in range(1, len(RULES) * STEPS + 1):
+            rejected += by_step.get(step, 0)
+            if rejection_bound(rejected, total, error / len(STRATA)) > risk:
                 break
-            cutoffs[key] = step / STEPS
+            place, tightened = divmod(step - 1, STEPS)
+            cutoffs[list(RULES)[place], stratum] = (STEPS - 1 - tightened) / STEPS
     return cutoffs
 
 

@@ -156,13 +156,31 @@ def test_cutoffs_reject_symbols_and_spare_good_text(spark):
     assert kept.where("doc_id < 1500").count() >= 0.96 * (1_500 - failed)
 
 
-def test_cutoffs_need_546_good_texts(spark):
-    # Without rejections, n texts prove 1% if 0.99^n <= 0.05 / (4 rules x 3 strata).
-    row = "id AS doc_id, 100L AS n_words, 500L AS word_chars, 0L AS n_symbols, 0L AS n_capitals, 0L AS n_dup_lines, 9 AS n_lines, 0L AS n_repeat_words"
-    features = spark.range(546).selectExpr(*row.split(", "))
+def _shares(spark, n, **counts):
+    """Features of ``n`` texts made up for the test, by SQL expression."""
+    plain = {"n_words": "100L", "word_chars": "500L", "n_symbols": "0L", "n_capitals": "0L", "n_dup_lines": "0L", "n_lines": "9", "n_repeat_words": "0L"}
+    return spark.range(n).selectExpr("id AS doc_id", *[f"{v} AS {k}" for k, v in (plain | counts).items()])
+
+
+def test_cutoffs_need_408_good_texts(spark):
+    # Without rejections, n texts prove 1% if 0.99^n <= 0.05 / 3 strata.
+    features = _shares(spark, 408)
     labels = features.selectExpr("doc_id", "1 AS quality")
     assert quality_rules.choose_cutoffs(features, labels) == {(rule, 0): 0.0 for rule in quality_rules.RULES}
-    assert quality_rules.choose_cutoffs(features, labels.where("doc_id > 0")) == {}
+    few = labels.where("doc_id > 0")
+    assert quality_rules.choose_cutoffs(features, few) == {}
+    assert quality_rules.choose_cutoffs(features.union(features), few) == {}  # repeated rows prove nothing
+
+
+def test_all_rules_together_reject_few_good_texts(spark):
+    # Each rule alone would reject 0.5% of the texts, other ones each time.
+    n = 4_000
+    odd = {c: f"if(id % 200 = {k}, {v}, 0L)" for k, (c, v) in enumerate({"n_symbols": "100L", "n_repeat_words": "20L", "n_dup_lines": "3L", "n_capitals": "90L"}.items())}
+    features = _shares(spark, n, **odd)
+    cutoffs = quality_rules.choose_cutoffs(features, features.selectExpr("doc_id", "1 AS quality"))
+    rejected = quality_rules.judged(features, cutoffs).where("not kept").count()
+    assert rejected == n // 200 and cutoffs["symbols", 0] == 0.0
+    assert quality_rules.rejection_bound(rejected, n, 0.05 / 3) <= 0.01 < quality_rules.rejection_bound(2 * rejected, n, 0.05 / 3)
 
 
 def test_repeated_strings_equal_brute_force(spark, monkeypatch):
