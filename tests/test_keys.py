@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starload.operators.keys import assign_keys, global_rank, key_base, pair_buckets
+from starload.operators.keys import assign_keys, global_rank, key_base, pair_buckets, rank_pairs
 from starload.spec import KeyRule
 
 # ties, NULLs, negatives and a hot value holding a third of the rows
@@ -56,3 +56,13 @@ def test_group_with_half_of_all_pairs_is_spread_over_buckets(spark):
     keys = df.distinct()
     sizes = keys.groupBy(pair_buckets(keys, "A", "B", 16).alias("b")).count().collect()
     assert max(r["count"] for r in sizes) < 250 and len(sizes) > 10
+
+
+def test_pairs_and_their_fresh_values_are_ranked_in_one_go(spark):
+    # Value 7 fills several buckets; multiples of 5 are known already.
+    pairs = [(7, i) for i in range(300)] + [(a, i) for a in range(-3, 40) if a != 7 for i in range(a % 4 + 1)]
+    df = spark.createDataFrame(pairs, "A long, B long").repartition(5)
+    got = {(r.A, r.B): (r.n, r.v) for r in rank_pairs(df, "A", "B", F.col("A") % 5 != 0, "n", "v").collect()}
+    fresh = {a: i + 1 for i, a in enumerate(sorted({a for a, _ in pairs if a % 5}))}
+    assert got == {p: (i + 1, fresh.get(p[0])) for i, p in enumerate(sorted(pairs))}
+    assert rank_pairs(df.limit(0), "A", "B", F.lit(True), "n", "v").count() == 0
