@@ -148,6 +148,11 @@ def _aligner(description: str, model: bytes) -> Aligner:
     return _loaded[key]
 
 
+def forget_words() -> None:
+    """Free this worker's encoders and words, which later steps do not need."""
+    _loaded.clear()
+
+
 def aligned_column(spark: SparkSession, text: Column, description: str, model: bytes) -> Column:
     """struct<n_a, n_b, groups, links> of each whole text.
 
@@ -189,10 +194,12 @@ def link_weights(aligned: DataFrame, counts: pd.DataFrame, vocabulary_b: int) ->
     shared = aligned.sparkSession.sparkContext.broadcast((counts["link"].to_numpy(), counts["n"].to_numpy(), best.to_numpy()))
 
     @F.pandas_udf("n_best long, count_sum long")
-    def weigh(rows: pd.Series) -> pd.DataFrame:
+    def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        forget_words()
         links, n, best = shared.value
-        found = [np.searchsorted(links, row) for row in rows]
-        return pd.DataFrame({"n_best": [int(best[i].sum()) for i in found], "count_sum": [int(n[i].sum()) for i in found]})
+        for rows in batches:
+            places = (np.searchsorted(links, row) for row in rows)
+            yield pd.DataFrame([(best[i].sum(), n[i].sum()) for i in places], columns=["n_best", "count_sum"], dtype="int64")
 
     return weigh.asNondeterministic()("links")
 

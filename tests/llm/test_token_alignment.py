@@ -85,3 +85,9 @@ def test_common_ends_equal_an_intersection(seed):
     runs = token_alignment.common_ends(np.array(a), np.array(b))
     assert [a[i + k] for i, _, n in runs for k in range(n)] == sorted(set(a) & set(b))
     assert all(a[i : i + n] == b[j : j + n] for i, j, n in runs)
+
+
+def test_remembered_words_are_freed():
+    token_alignment._loaded[0] = {"made up": None}
+    token_alignment.forget_words()
+    assert not token_alignment._loaded
