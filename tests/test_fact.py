@@ -5,7 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from test_repairs import _feeds
+
 from starload.operators.fact import fact_changes
+from starload.plans import jobs
 from starload.plans.retail import DWH_LOCATION_LU, DWH_SALES_TXN_MASTER as FACT
 from starload.session import empty_frame
 from starload.sources.versions import CHANGE, current_rows, write_changes
@@ -48,3 +51,13 @@ def test_lines_stay_in_place_where_few_change(spark, tmp_path, capsys, large_tab
     for df in (table, changes):
         df.explain()
         assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_restatement_does_not_join_whole_facts(spark, tmp_path, capsys, large_tables):
+    _feeds(spark, tmp_path, [(1, 1, 1, 7, "S", 1.0), (1, 1, 2, 7, "S", 1.0), (2, 1, 2, 7, "S", 5.0), (2, 3, 1, 7, "S", 2.0)], [(1, 7)])
+    report = jobs.sales_restatement(spark, str(tmp_path))
+    found = sorted((r.SNAP_DT.day, r.N_LINES, r.AMOUNT, r.N_NEW, r.N_CORRECTED) for r in report.collect())
+    assert found == [(1, 2, 2.0, 2, 0), (2, 3, 8.0, 1, 1)]
+    capsys.readouterr()
+    report.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
