@@ -66,3 +66,16 @@ def test_pairs_and_their_fresh_values_are_ranked_in_one_go(spark):
     fresh = {a: i + 1 for i, a in enumerate(sorted({a for a, _ in pairs if a % 5}))}
     assert got == {p: (i + 1, fresh.get(p[0])) for i, p in enumerate(sorted(pairs))}
     assert rank_pairs(df.limit(0), "A", "B", F.lit(True), "n", "v").count() == 0
+
+
+def test_rows_stay_in_place_for_keys_of_few_ids(spark):
+    df = spark.range(60).selectExpr("id % 20 AS A", "nullif(id % 7, 0) AS B", "id AS V")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        keyed = assign_keys(df, [KeyRule("KA", "A"), KeyRule("KB", "B", dense=True)], {"KA": 100, "KB": 10}, buckets=3)
+        assert "SortMergeJoin" not in keyed._jdf.queryExecution().executedPlan().toString()
+        rows = keyed.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(rows) == 60
+    assert all(r["KA"] == 101 + 3 * r["A"] and r["KB"] == 10 + (r["B"] or 7) for r in rows)
