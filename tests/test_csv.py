@@ -1,6 +1,7 @@
 """CSV dumps survive the landing trip; landed lines parse or are quarantined."""
 
 import datetime as dt
+import gzip
 
 import pytest
 
@@ -144,3 +145,14 @@ def test_split_files_with_broken_records(spark, tmp_path):
     (tmp_path / "b.csv").write_text('ID,NAME\n1,"x\n2,y\n')
     with pytest.raises(Exception, match="do not balance"):
         read_csv_typed(spark, str(tmp_path / "b.csv"), feed, split_files=True).collect()
+
+
+def test_dump_of_one_task_has_several_headed_files(spark, tmp_path):
+    feed = FeedSpec("V_A", ("ID", "NAME"), (("ID", "bigint"), ("NAME", "string")))
+    df = spark.range(25).selectExpr("id AS ID", "concat('a\n', id) AS NAME").coalesce(1)
+    path = export_csv(df, str(tmp_path / "dump"), feed.header, compression="gzip", file_rows=10)
+    files = [gzip.decompress(p.read_bytes()).decode() for p in (tmp_path / "dump").glob("part-*")]
+    assert sorted(f.count("a\n") for f in files) == [5, 10, 10]
+    assert all(f.startswith("ID,NAME\n") and f.count("ID,NAME\n") == 1 for f in files)
+    back = read_csv_typed(spark, path, feed).collect()
+    assert sorted((r["ID"], r["NAME"], r["_bad"]) for r in back) == [(i, f"a\n{i}", False) for i in range(25)]
