@@ -18,7 +18,7 @@ from starload.plans.jobs import location_states_safe
 from starload.plans.replay import Progress, feed_snapshot, keep_refused, snapshot_dates, store_fact_safe, store_load, table_state
 from starload.plans.retail import DWH_SALES_TXN_MASTER as FACT
 from starload.plans.retail import SALES
-from starload.session import materialize, new_run_dir
+from starload.session import broadcast_if_few, materialize, new_run_dir
 from starload.sources.tables import read_table
 from starload.sources.versions import CHANGE, read_changes
 from starload.spec import Policy
@@ -78,13 +78,17 @@ def backfill(spark: SparkSession, sales: DataFrame, days: list[dt.date], state:
         refused_dir = f"{run_dir}/quarantine/snap={d.isoformat()}"
         over = lines.where(too_long)
         over.select(F.lit("TEXT_TOO_LONG").alias("REASON"), row_json(over).alias("ROW_JSON")).write.mode("overwrite").parquet(f"{refused_dir}/text")
-        accepted, refused = accept_snapshot(lines.where(~too_long), PAIR)
+        accepted, refused = accept_snapshot(lines.where(~too_long), PAIR, f"{run_dir}/accepted/snap={d.isoformat()}")
         keep_refused(refused, PAIR, f"{refused_dir}/keys")
 
-        accepted = materialize(accepted, f"{run_dir}/accepted/snap={d.isoformat()}")
-        later = typed.where(F.col("SNAP_DT").isin([x for x in loaded if x > d])).join(accepted.select(*PAIR), PAIR, "left_semi")
-        newer, _ = accept_snapshot(later, ["SNAP_DT", *PAIR])
-        due = accepted.join(newer.select(*PAIR), PAIR, "left_anti").select(*FACT.data_names)
+        # The keys that come again are found by themselves, since they are few
+        # as a rule; then only their later lines are compared.
+        later = typed.where(F.col("SNAP_DT").isin([x for x in loaded if x > d]))
+        again = later.select(*PAIR).join(accepted.select(*PAIR), PAIR, "left_semi").distinct()
+        again = broadcast_if_few(materialize(again, f"{run_dir}/again/snap={d.isoformat()}"))
+        newer, _ = accept_snapshot(later.join(again, PAIR, "left_semi"), ["SNAP_DT", *PAIR])
+        newer = broadcast_if_few(materialize(newer.select(*PAIR).distinct(), f"{run_dir}/newer/snap={d.isoformat()}"))
+        due = accepted.join(newer, PAIR, "left_anti").select(*FACT.data_names)
         changes, _ = fact_changes(table_state(spark, state, FACT, SAFE), due, locations)
         state = store_load(spark, changes, state, f"{run_dir}/{FACT.name}/snap={d.isoformat()}", FACT, SAFE)
         progress.write(d, state)
