@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from starload.operators.merge import EmptySnapshot, empty_table, merge_snapshot, soft_close, sync_safe
+from starload.operators.merge import EmptySnapshot, empty_table, merge_snapshot, put_over, soft_close, sync_safe
 from starload.plans import retail
 from starload.spec import Policy
 
@@ -111,3 +111,10 @@ def test_concat_false_match(spark):
     line = spark.createDataFrame([(t, t, 12345, 1123, 1, "S", 5.0, 1.0, 1.0, 0.0)], cols)
     out = merge_snapshot(target, line, fact, D2).table.collect()
     assert len(out) == 1 and out[0].TXN_ID == 123451 and out[0].SALES_AMOUNT == 5.0
+
+
+def test_changed_ids_replace_all_their_older_rows(spark):
+    table = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "REGION_ID bigint, REGION_DESC string")
+    changes = spark.createDataFrame([(1, "x", "U"), (1, "b", "U"), (3, "n", "I"), (None, "m", "I")], "REGION_ID bigint, REGION_DESC string, CHANGE_TYPE string")
+    rows = put_over(table, changes, retail.DWH_REGION_LU).collect()
+    assert sorted(r["REGION_DESC"] for r in rows) == ["b", "c", "d", "m", "n", "x"]
