@@ -1,6 +1,7 @@
 """The corrected fact load moves the lines it has to, and no others."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +54,15 @@ def test_lines_stay_in_place_where_few_change(spark, tmp_path, capsys, large_tab
         assert "SortMergeJoin" not in capsys.readouterr().out
 
 
+def test_whole_lines_are_moved_once(spark, capsys):
+    tables = empty_frame(spark, FACT.schema_ddl()), _lines(spark, (5, 1, 1.0), (5, 2, 1.0)), empty_frame(spark, DWH_LOCATION_LU.schema_ddl())
+    changes, _ = fact_changes(*tables)
+    capsys.readouterr()
+    changes.explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert moved and not [m for m in moved if "_line" in m or "SALES_AMOUNT" in m]
+
+
 def test_restatement_does_not_join_whole_facts(spark, tmp_path, capsys, large_tables):
     _feeds(spark, tmp_path, [(1, 1, 1, 7, "S", 1.0), (1, 1, 2, 7, "S", 1.0), (2, 1, 2, 7, "S", 5.0), (2, 3, 1, 7, "S", 2.0)], [(1, 7)])
     report = jobs.sales_restatement(spark, str(tmp_path))
