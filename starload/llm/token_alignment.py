@@ -34,8 +34,9 @@ from starload.llm.frames import stored, table
 #: How a byte-level vocabulary splits text before it merges bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
-#: Words whose pieces a Python worker remembers, and the longest of them.
-WORDS_KEPT, LONGEST_KEPT = 600_000, 64
+#: Words whose pieces a Python worker remembers, and the longest of them.  When
+#: they are too many, it starts anew and soon has the frequent ones again.
+WORDS_KEPT, LONGEST_KEPT = 200_000, 64
 #: Rows in a batch of results, which bounds a worker's memory.
 ROWS_RETURNED = 200
 
@@ -90,8 +91,9 @@ class Aligner(dict):
 
     Neither has tokens that go on over the space after a word, so words are
     encoded one by one.  As a dict, it holds the words it has met with their
-    ids under both, as the bytes of 32-bit numbers; or null if an encoder does
-    not keep the word's own bytes.
+    ids under both, as the bytes of 32-bit numbers, the second's raised by the
+    size of the first vocabulary; or null if an encoder does not keep the word's
+    own bytes.
     """
 
     def __init__(self, description: str, model: bytes):
@@ -105,12 +107,12 @@ class Aligner(dict):
         self.lengths_a, self.lengths_b = (np.array([len(s) for s in spelt]) for spelt in (self.bytes_a, self.bytes_b))
         self.names = np.array([str(i) for i in range(max(len(self.bytes_a), len(self.bytes_b)))], object)
 
-    def __missing__(self, word: str) -> tuple[bytes, bytes] | None:
+    def __missing__(self, word: str) -> bytes | None:
         a = self.encoding.encode_ordinary(" " + word)
         b = self.model.encode(word) if word else [self.model.piece_to_id(SPACE)]  # the space after the last word
         spelt = (" " + word).encode()
         same = b"".join([self.bytes_a[i] for i in a]) == spelt == b"".join([self.bytes_b[i] for i in b])
-        ids = (array("i", a).tobytes(), array("i", b).tobytes()) if same else None
+        ids = array("i", [*a, *(len(self.bytes_a) + i for i in b)]).tobytes() if same else None
         if len(word) <= LONGEST_KEPT:
             if len(self) >= WORDS_KEPT:
                 self.clear()
@@ -122,7 +124,9 @@ class Aligner(dict):
         words = [self[w] for w in (_after_word.split(text) if self.by_word else [text])] if text else [None]
         if None in words:
             return 0, 0, "", np.empty(0, np.int64)
-        a, b = (np.frombuffer(b"".join(ids), np.int32) for ids in zip(*words))
+        ids = np.frombuffer(b"".join(words), np.int32)
+        second = ids >= len(self.bytes_a)
+        a, b = ids[~second], ids[second] - len(self.bytes_a)
         runs = common_ends(self.lengths_a[a].cumsum(), self.lengths_b[b].cumsum())
         names_a, names_b = self.names[a].tolist(), self.names[b].tolist()
         groups, last_a, last_b = [], 0, 0

@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import sys
 from collections import Counter
 
 import numpy as np
@@ -91,3 +92,12 @@ def test_remembered_words_are_freed():
     token_alignment._loaded[0] = {"made up": None}
     token_alignment.forget_words()
     assert not token_alignment._loaded
+
+
+def test_remembered_words_take_little_memory():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as f, open(f"{folder}/piece_bpe_32k.model", "rb") as m:
+        aligner = token_alignment.Aligner(f.read(), m.read())
+    aligner.align(" ".join(f"made{i}up" for i in range(20_000)))
+    used = sum(sys.getsizeof(x) for x in aligner.values()) + sum(sys.getsizeof(part) for x in aligner.values() if isinstance(x, tuple) for part in x)
+    assert used / len(aligner) * token_alignment.WORDS_KEPT < 30e6
