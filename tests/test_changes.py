@@ -6,6 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from test_repairs import _feeds
+
 from starload.plans import changes, retail, warehouse
 from starload.plans.quarantine import quarantine_report
 from starload.session import new_run_dir
@@ -54,6 +56,23 @@ def test_every_feed_row_is_accounted_for(spark, run):
     assert {r.ACCEPTED for r in rows} == {True, False}
 
 
+def test_only_keys_that_come_again_are_compared(spark, tmp_path, capsys):
+    # A repeat, a conflict, an item without a transaction, and a plain line.
+    lines = [(1, 1, 1, 7, "S", 1.0)] * 2 + [(1, 1, 2, 7, "S", 1.0), (1, 1, 2, 7, "S", 2.0), (1, None, 3, 7, "S", 1.0), (1, 4, 4, 7, "S", 1.0)]
+    _feeds(spark, tmp_path, lines, [(1, 7)])
+    accounts = changes.source_accounts(spark, str(tmp_path), "sales")
+    assert [tuple(r)[1:] for r in accounts.collect()] == [(True, 6, 3, 1, 2)]
+    capsys.readouterr()
+    accounts.explain()
+    assert "LeftSemi" in capsys.readouterr().out
+
+
+def test_stored_changes_are_small(spark, tmp_path):
+    rows = spark.range(1).selectExpr("id AS K", "'a' AS V", "'I' AS CHANGE_TYPE")
+    write_changes(spark, rows, "", f"{tmp_path}/0", "K bigint, V string", F.col("K"))
+    assert list((tmp_path / "0").glob("*.zstd.parquet"))
+
+
 def test_small_change_writes_few_rows_and_whole_table_now_and_then(spark, tmp_path):
     ddl, key = "K bigint, V string", F.col("K")
     rows = spark.range(1_000).select(F.col("id").alias("K"), F.lit("a").alias("V"), F.lit("I").alias("CHANGE_TYPE"))
