@@ -6,9 +6,10 @@ import pytest
 
 from brute import as_rows, canon, legacy_merge, norm, safe_merge
 from feeds import as_of, read, sales_work_rows, snapshots, too_long
-from starload.operators.merge import soft_close
+from starload import session
+from starload.operators.merge import empty_table, merge_touched, soft_close
 from starload.plans import jobs, retail
-from starload.session import new_run_dir
+from starload.session import materialize, new_run_dir
 
 LOAD_JOBS = {
     "location": jobs.load_location,
@@ -186,3 +187,27 @@ def test_resume_equals_full_replay(spark, data_root):
     resumed = warehouse.refresh_resume(spark, src)
     cols = list(retail.DWH_LOCATION_LU.layout)
     check(resumed, as_rows(full.toPandas()), cols)
+
+
+def test_many_known_lines_meet_the_snapshot_once(spark, tmp_path, monkeypatch):
+    spec, day = retail.DWH_SALES_TXN_MASTER, "TIMESTAMP_NTZ'2025-06-01 00:00:00'"
+
+    def lines(name, rows):  # made-up sales lines
+        ddl = "TXN_ID long, ITEM_ID long, LOC_ID long, SALES_AMOUNT double"
+        df = spark.createDataFrame(rows, ddl).selectExpr(
+            f"{day} AS TXN_DT", f"{day} AS BUSINESS_DT", "TXN_ID", "ITEM_ID", "LOC_ID", "'s' AS TXN_TYP", "SALES_AMOUNT",
+            "1D AS SALES_QUANTITY", "2D AS SALES_COST", "CAST(NULL AS double) AS SALES_DISCOUNT",
+        )
+        return materialize(df, str(tmp_path / name))
+
+    first = lines("first", [(1, 10, 5, 1.0), (2, 10, 5, 1.0), (3, 11, 6, 1.0)])
+    second = lines("second", [(1, 10, 5, 1.0), (2, 10, 5, 9.0), (4, 12, None, 1.0), (4, 13, 5, 1.0), (None, 12, 6, 1.0), (None, 12, 6, 1.0)])
+    target = materialize(merge_touched(empty_table(spark, spec), first, spec, "2025-06-01 00:00:00").table, str(tmp_path / "table"))
+    few = merge_touched(target, second, spec, "2025-06-02 00:00:00").changes
+    want = sorted(map(str, few.collect()))
+    assert len(want) == 5
+    monkeypatch.setattr(session, "FEW_ROWS", 0)
+    many = merge_touched(target, second, spec, "2025-06-02 00:00:00").changes
+    assert sorted(map(str, many.collect())) == want
+    # What is read and moved from here on is the stored result of that meeting.
+    assert not [f for f in many.inputFiles() if "/second/" in f]
