@@ -6,7 +6,7 @@ import gzip
 import pytest
 
 from starload.plans.ingest import ingest_landed
-from starload.sources.csv import csv_lines, export_csv, parse_landed_lines, read_csv_typed, split_parsed
+from starload.sources.csv import csv_lines, export_csv, parse_landed_lines, parse_value, read_csv_typed, split_parsed
 from starload.sources.tables import read_or_empty
 from starload.spec import FeedSpec
 
@@ -88,6 +88,19 @@ def test_landed_lines_with_long_fields_and_odd_numbers(spark):
     assert sorted(r.LINE_NO for r in bad.collect()) == [2, 3, 4]
 
 
+def test_numbers_are_read_in_every_spelling(spark):
+    # made-up fields: (text, as an integer, as a decimal number), None where it does not parse
+    fields = [
+        ("7", 7, 7.0), ("-7", -7, -7.0), ("007", 7, 7.0), ("+7", 7, 7.0), (" 7 ", 7, 7.0), ("7.0", 7, 7.0), ("7.5", None, 7.5),
+        (".5", None, 0.5), ("1e3", None, 1000.0), ("9223372036854775807", 2**63 - 1, float(2**63)), ("9223372036854775808", None, float(2**63)),
+        ("", None, None), ("-", None, None), ("7-", None, None), ("1.2.3", None, None), (".", None, None), ("7d", None, None), ("NaN", None, None),
+    ]
+    df = spark.createDataFrame([(text,) for text, _, _ in fields], "t string")
+    (whole, bad), (real, bad_real) = parse_value(df.t, "bigint"), parse_value(df.t, "double")
+    got = df.select("t", whole, real, bad, bad_real).collect()
+    assert [tuple(r) for r in got] == [(t, i, d, i is None, d is None) for t, i, d in fields]
+
+
 def test_unreadable_table_is_not_an_empty_one(spark, tmp_path):
     assert read_or_empty(spark, str(tmp_path / "absent"), "A long").count() == 0
     (tmp_path / "broken").mkdir()
