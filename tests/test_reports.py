@@ -60,3 +60,20 @@ def test_hierarchy_totals_count_each_line_once(spark, data_root):
     assert all(got[k] == pytest.approx(want[k]) for k in want)
     depth = {"TOTAL": 0, "CHAIN": 1, "AREA": 2, "REGION": 3, "DISTRICT": 4}
     assert all(sum(r[n] is not None for n in reports.LEVELS) == depth[r["LEVEL"]] for r in rows)
+
+
+def test_area_totals_leave_the_lines_in_place(spark):
+    # made-up lines and areas: a location in two areas, one in none, and no location
+    lines = [("d1", 1, 2.0, 1.0, None), ("d1", 1, 3.0, 1.0, 0.5), ("d1", 2, 4.0, 1.0, None), ("d2", None, None, 1.0, None)]
+    fact = spark.createDataFrame(lines, "BUSINESS_DT string, LOC_ID long, SALES_AMOUNT double, SALES_QUANTITY double, SALES_DISCOUNT double")
+    areas = spark.createDataFrame([(1, 7), (1, 8)], "LOC_ID long, AREA_ID long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = jobs.area_totals(fact, areas)
+        assert "BroadcastHashJoin" in got._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(r) for r in got.collect()} == {
+            ("d1", 7, 2, 5.0, 2.0, 0.5), ("d1", 8, 2, 5.0, 2.0, 0.5), ("d1", None, 1, 4.0, 1.0, 0.0), ("d2", None, 1, None, 1.0, 0.0),
+        }
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
